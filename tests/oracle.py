@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -45,7 +46,18 @@ def _rows(df: pd.DataFrame, cols: list[str]):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if not isinstance(x, float) else round(x, 6)) for x in row)
+    def part(x):
+        if isinstance(x, datetime.datetime):
+            return (False, "date", str(x) if x.time() != datetime.time(0) else str(x.date()))
+        if isinstance(x, datetime.date):
+            return (False, "date", str(x))
+        if isinstance(x, float):
+            return (False, "num", round(x, 6))
+        if isinstance(x, int) and not isinstance(x, bool):
+            return (False, "num", float(x))
+        return (x is None, str(type(x)), x if x is not None else 0)
+
+    return tuple(part(x) for x in row)
 
 
 def _close(a, b, rel=1e-6, abs_=1e-9):
@@ -55,7 +67,7 @@ def _close(a, b, rel=1e-6, abs_=1e-9):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y, rel, abs_) for x, y in zip(a, b))
-    if hasattr(a, "date") and hasattr(b, "date") and type(a) is not type(b):
+    if isinstance(a, datetime.date) and isinstance(b, datetime.date) and type(a) is not type(b):
         return str(a)[:10] == str(b)[:10]
     return a == b
 

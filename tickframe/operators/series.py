@@ -98,3 +98,28 @@ def chunk_offsets(df: DataFrame, keys: list[str]) -> DataFrame:
         F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).cast("long").alias("_offset"),
         F.sum("_rows").over(Window.partitionBy(*keys)).cast("long").alias("_n"),
     )
+
+
+def over_series(
+    df: DataFrame,
+    keys: list[str],
+    columns,
+    *,
+    halo: int,
+    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+    order: str = "ts",
+    timeframe: str | None = "timeframe",
+) -> DataFrame:
+    """``df`` with extra columns computed by ``columns(w)`` over each series in time order.
+
+    ``columns`` receives the window (partitioned by series and chunk, ordered by
+    ``order``) and returns a dict of name to Column; every expression may look back
+    at most ``halo`` rows.  The result has the same rows as ``df``.
+    """
+    tf = F.col(timeframe) if timeframe and timeframe in df.columns else None
+    chunked = df.withColumn(CHUNK, chunk_of(F.col(order), tf, rows_per_chunk))
+    padded = with_halo(chunked, keys, order, halo=halo)
+    w = Window.partitionBy(*keys, CHUNK).orderBy(order)
+    added = columns(w)
+    out = padded.select(*df.columns, HALO, *[c.alias(n) for n, c in added.items()])
+    return out.where(~F.col(HALO)).drop(HALO)
