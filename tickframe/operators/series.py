@@ -123,3 +123,22 @@ def over_series(
     added = columns(w)
     out = padded.select(*df.columns, HALO, *[c.alias(n) for n, c in added.items()])
     return out.where(~F.col(HALO)).drop(HALO)
+
+
+def series_positions(df: DataFrame, keys: list[str], *, order: str = "ts", rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """``df`` with ``idx`` (0-based position in time order within its series) and ``n`` (series length).
+
+    Positions come from a row number inside each chunk plus the rows of earlier
+    chunks, so no task ever sorts a whole hot series.
+    """
+    tf = F.col("timeframe") if "timeframe" in df.columns else None
+    chunked = df.withColumn(CHUNK, chunk_of(F.col(order), tf, rows_per_chunk))
+    local = F.row_number().over(Window.partitionBy(*keys, CHUNK).orderBy(order)) - 1
+    offsets = chunk_offsets(chunked, keys)
+    return (
+        chunked.withColumn("_local", local)
+        .join(offsets, [*keys, CHUNK])
+        .withColumn("idx", (F.col("_offset") + F.col("_local")).cast("long"))
+        .withColumnRenamed("_n", "n")
+        .drop("_local", "_offset", CHUNK)
+    )
