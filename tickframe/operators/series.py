@@ -142,3 +142,25 @@ def series_positions(df: DataFrame, keys: list[str], *, order: str = "ts", rows_
         .withColumnRenamed("_n", "n")
         .drop("_local", "_offset", CHUNK)
     )
+
+
+def ahead(
+    df: DataFrame,
+    keys: list[str],
+    columns,
+    *,
+    halo: int,
+    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+    timeframe: str | None = "timeframe",
+) -> DataFrame:
+    """Like :func:`over_series` but in reverse time order: ``columns(w)`` sees up to ``halo``
+    *later* rows through ``lag`` over ``w`` (so ``lag(c, h)`` is the value ``h`` bars ahead)."""
+    tf = F.col(timeframe) if timeframe and timeframe in df.columns else None
+    chunked = df.withColumn(CHUNK, -chunk_of(F.col("ts"), tf, rows_per_chunk)).withColumn(
+        "_rev", -F.unix_micros(F.col("ts"))
+    )
+    padded = with_halo(chunked, keys, "_rev", halo=halo)
+    w = Window.partitionBy(*keys, CHUNK).orderBy("_rev")
+    added = columns(w)
+    out = padded.select(*df.columns, HALO, *[c.alias(n) for n, c in added.items()])
+    return out.where(~F.col(HALO)).drop(HALO)
