@@ -118,6 +118,9 @@ def row_counts(spark: SparkSession, root: str) -> DataFrame:
 ROW_COUNTS_SQL = INDICATORS_SQL + "\nSELECT symbol, timeframe, segment, count(*) AS n_bars FROM ind GROUP BY ALL"
 
 
+BUILD_INDICATOR_SEGMENTS_SQL = INDICATORS_SQL + f"\nSELECT {', '.join(KEY + PRICES + INDICATORS)}, is_weekday, segment FROM ind"
+
+
 def build_indicator_segments_frame(spark: SparkSession, root: str) -> DataFrame:
     """The segmented indicator table, not written (see :mod:`tickframe.plans.serving` for the job)."""
     return segments(spark, root)
