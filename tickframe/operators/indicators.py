@@ -27,7 +27,7 @@ from tickframe.operators.series import (
     CHUNK,
     DEFAULT_ROWS_PER_CHUNK,
     HALO,
-    chunk_of,
+    assign_chunks,
     chunk_offsets,
     with_halo,
 )
@@ -83,8 +83,7 @@ def indicator_frame(
     """
     keys = keys or SERIES_KEYS
     extra = extra or []
-    timeframe = F.col("timeframe") if "timeframe" in keys else None
-    chunked = bars.withColumn(CHUNK, chunk_of(F.col("ts"), timeframe, rows_per_chunk))
+    chunked = assign_chunks(bars, keys, "ts", rows_per_chunk)
     padded = with_halo(chunked, keys, "ts", halo=window)
     w = Window.partitionBy(*keys, CHUNK).orderBy("ts")
 

@@ -2,14 +2,13 @@
 
 Indicators look back a fixed number of bars (7 at most), so a series can be cut
 into time chunks and each chunk computed on its own, provided it also sees the
-last few bars before it (its *halo*).  A chunk spans a fixed amount of time for
-its timeframe, sized so that it holds at most ``rows_per_chunk`` bars: bars of a
-series have distinct times at least one bar period apart.  One series holding a
-third of all rows is therefore spread over many tasks, while ordinary daily
-series stay in one chunk.
-
-The chunk of a bar depends only on its timeframe and time, so it is the same on
-every run and after any task retry.
+last few bars before it (its *halo*).  Chunk widths adapt to each series: a small
+per-series summary (bar count, first and last time) sets the width so that a chunk
+holds about ``rows_per_chunk`` bars on average.  A series with fewer bars is one
+chunk; one series holding a third of all rows is spread over many tasks.
+
+The chunk of a bar depends only on its series' summary and its time, so it is the
+same on every run and after any task retry.
 """
 
 from __future__ import annotations
@@ -19,36 +18,28 @@ from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_CHUNK = 1_000_000
 
-# Shortest spacing, in seconds, of bars in each timeframe code.  A month is taken as 28 days.
-BAR_PERIOD_SECONDS = {
-    "S1": 1,
-    "M1": 60,
-    "M5": 300,
-    "M10": 600,
-    "M15": 900,
-    "M30": 1800,
-    "H1": 3600,
-    "H4": 14400,
-    "D1": 86400,
-    "W1": 604800,
-    "MN1": 2419200,
-}
-
 HALO = "_halo"
 CHUNK = "_chunk"
 
 
-def chunk_of(ts: Column, timeframe: Column | None, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> Column:
-    """Chunk number of a bar: its time divided into spans of ``rows_per_chunk`` bar periods.
+def assign_chunks(
+    df: DataFrame, keys: list[str], order: str = "ts", rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, reverse: bool = False
+) -> DataFrame:
+    """``df`` with a chunk number per row: equal time spans per series, sized for ``rows_per_chunk`` rows.
 
-    Unknown timeframe codes (or none) are treated as one-second bars, the most finely cut.
+    The per-series summary has one row per series; it is joined back by key (Spark
+    broadcasts it when its measured size allows, and splits a skewed key otherwise).
+    With ``reverse`` the numbers run backwards in time.
     """
-    period = F.lit(1).cast("long")
-    if timeframe is not None:
-        mapping = F.create_map(*[x for code, sec in BAR_PERIOD_SECONDS.items() for x in (F.lit(code), F.lit(sec))])
-        period = F.coalesce(mapping[timeframe].cast("long"), F.lit(1).cast("long"))
-    width_us = period * F.lit(1_000_000 * rows_per_chunk).cast("long")
-    return F.floor(F.unix_micros(ts) / width_us).cast("long")
+    us = F.unix_micros(F.col(order))
+    stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(us).alias("_t0"), F.max(us).alias("_t1"))
+    span = F.col("_t1") - F.col("_t0")
+    # A series of at most rows_per_chunk bars is one chunk; a longer one gets a width below its span.
+    scaled = F.floor(span.cast("double") / F.col("_n") * F.lit(float(rows_per_chunk))).cast("long")
+    width = F.when(F.col("_n") <= rows_per_chunk, span + F.lit(1)).otherwise(scaled + F.lit(1))
+    stats = stats.select(*keys, "_t0", width.alias("_w"))
+    chunk = F.floor((us - F.col("_t0")) / F.col("_w")).cast("long")
+    return df.join(stats, keys).withColumn(CHUNK, -chunk if reverse else chunk).drop("_t0", "_w")
 
 
 def with_halo(df: DataFrame, keys: list[str], order: str, halo: int) -> DataFrame:
@@ -108,7 +99,6 @@ def over_series(
     halo: int,
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
     order: str = "ts",
-    timeframe: str | None = "timeframe",
 ) -> DataFrame:
     """``df`` with extra columns computed by ``columns(w)`` over each series in time order.
 
@@ -116,8 +106,7 @@ def over_series(
     ``order``) and returns a dict of name to Column; every expression may look back
     at most ``halo`` rows.  The result has the same rows as ``df``.
     """
-    tf = F.col(timeframe) if timeframe and timeframe in df.columns else None
-    chunked = df.withColumn(CHUNK, chunk_of(F.col(order), tf, rows_per_chunk))
+    chunked = assign_chunks(df, keys, order, rows_per_chunk)
     padded = with_halo(chunked, keys, order, halo=halo)
     w = Window.partitionBy(*keys, CHUNK).orderBy(order)
     added = columns(w)
@@ -131,8 +120,7 @@ def series_positions(df: DataFrame, keys: list[str], *, order: str = "ts", rows_
     Positions come from a row number inside each chunk plus the rows of earlier
     chunks, so no task ever sorts a whole hot series.
     """
-    tf = F.col("timeframe") if "timeframe" in df.columns else None
-    chunked = df.withColumn(CHUNK, chunk_of(F.col(order), tf, rows_per_chunk))
+    chunked = assign_chunks(df, keys, order, rows_per_chunk)
     local = F.row_number().over(Window.partitionBy(*keys, CHUNK).orderBy(order)) - 1
     offsets = chunk_offsets(chunked, keys)
     return (
@@ -151,14 +139,10 @@ def ahead(
     *,
     halo: int,
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-    timeframe: str | None = "timeframe",
 ) -> DataFrame:
     """Like :func:`over_series` but in reverse time order: ``columns(w)`` sees up to ``halo``
     *later* rows through ``lag`` over ``w`` (so ``lag(c, h)`` is the value ``h`` bars ahead)."""
-    tf = F.col(timeframe) if timeframe and timeframe in df.columns else None
-    chunked = df.withColumn(CHUNK, -chunk_of(F.col("ts"), tf, rows_per_chunk)).withColumn(
-        "_rev", -F.unix_micros(F.col("ts"))
-    )
+    chunked = assign_chunks(df, keys, "ts", rows_per_chunk, reverse=True).withColumn("_rev", -F.unix_micros(F.col("ts")))
     padded = with_halo(chunked, keys, "_rev", halo=halo)
     w = Window.partitionBy(*keys, CHUNK).orderBy("_rev")
     added = columns(w)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tickframe.operators.bars import daily_bars, dedup_bars, landed_bars
 from tickframe.operators.indicators import indicator_segments
+from tickframe.schema import BAR
+from tickframe.session import work_location
 from tickframe.sources.tables import read_table
 
 
@@ -18,6 +20,18 @@ def bars(spark: SparkSession, root: str) -> DataFrame:
     return dedup_bars(landed_bars(read_table(spark, root, "price_bars")))
 
 
+def staged_bars(spark: SparkSession, root: str) -> DataFrame:
+    """De-duplicated bars written once to the shared work folder and read back.
+
+    The indicator plans read the clean bars several times (per-series summary, chunk
+    tails, chunk counts, the main window pass); staging them means the de-duplication
+    shuffle runs once and each pass reads only the Parquet columns it needs.
+    """
+    location = work_location(spark, "clean-bars")
+    bars(spark, root).write.mode("overwrite").parquet(location)
+    return spark.read.schema(BAR).parquet(location)
+
+
 def daily_series(spark: SparkSession, root: str) -> DataFrame:
     """One D1 bar per (symbol, UTC day) of ``<root>/price_bars``."""
     return daily_bars(landed_bars(read_table(spark, root, "price_bars")))
@@ -25,7 +39,7 @@ def daily_series(spark: SparkSession, root: str) -> DataFrame:
 
 def segments(spark: SparkSession, root: str) -> DataFrame:
     """The segmented indicator table of ``<root>/price_bars``, computed in the same plan."""
-    return indicator_segments(bars(spark, root))
+    return indicator_segments(staged_bars(spark, root))
 
 
 def historic(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickframe.functions import bar_json, symbol_from_file_name
 from tickframe.operators.indicators import indicator_frame, segment_of
-from tickframe.plans.common import BARS_SQL, INDICATORS_SQL, bars, segments
+from tickframe.plans.common import BARS_SQL, INDICATORS_SQL, bars, segments, staged_bars
 from tickframe.schema import INDICATORS, PRICES
 from tickframe.sources.tables import read_table
 
@@ -28,7 +28,7 @@ DEDUP_BARS_SQL = BARS_SQL + "\nSELECT * FROM bars"
 
 
 def _frame(spark: SparkSession, root: str, **kwargs) -> DataFrame:
-    return indicator_frame(bars(spark, root), **kwargs)
+    return indicator_frame(staged_bars(spark, root), **kwargs)
 
 
 def indicator_table(spark: SparkSession, root: str) -> DataFrame:
