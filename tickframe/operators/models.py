@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.schema import FEATURES, LABEL, MODEL
+from tickframe.session import ship_package
 
 DEFAULT_SEED = 42
 TRAIN_SHARE = 0.7
@@ -130,6 +131,7 @@ def _solve_batches(batches: Iterator[pd.DataFrame], keys: list[str], features: l
 def fit(train: DataFrame, keys: list[str], features: list[str] | None = None, label: str = LABEL) -> DataFrame:
     """Model table, one row per series: features, means, stddevs, coefficients, intercept, n_train."""
     features = features or FEATURES
+    ship_package(train.sparkSession)
     m = moments(train, keys, features, label)
     schema = MODEL if keys == ["symbol", "timeframe"] else _model_schema(train, keys)
     return m.mapInPandas(lambda it: _solve_batches(it, keys, features), schema=schema)

@@ -26,6 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tickframe.operators.joins import broadcast_if_small
 from tickframe.operators.models import complete_rows, prediction
 from tickframe.schema import FEATURES, INDICATORS, LABEL, PRICES
+from tickframe.session import ship_package
 from tickframe.sources.messages import parsed
 from tickframe.streaming.common import exists, run_to_end
 
@@ -140,6 +141,7 @@ def good_bars(messages: DataFrame) -> DataFrame:
 
 def indicator_stream(bars: DataFrame, allowance: str = "7 days") -> DataFrame:
     """Emit each bar once, in time order per symbol, with its indicators."""
+    ship_package(bars.sparkSession)
     return (
         bars.withWatermark("ts", allowance)
         .dropDuplicatesWithinWatermark(["symbol", "ts", "is_marker"])
