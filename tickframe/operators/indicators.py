@@ -29,6 +29,8 @@ from tickframe.operators.series import (
     HALO,
     assign_chunks,
     chunk_offsets,
+    fits_one_chunk,
+    series_summary,
     with_halo,
 )
 from tickframe.schema import INDICATORS, PRICES, SERIES_KEYS
@@ -83,7 +85,10 @@ def indicator_frame(
     """
     keys = keys or SERIES_KEYS
     extra = extra or []
-    chunked = assign_chunks(bars, keys, "ts", rows_per_chunk)
+    summary = series_summary(bars, keys)
+    if fits_one_chunk(summary, rows_per_chunk):
+        return _unchunked(bars, keys, window, extra, with_index)
+    chunked = assign_chunks(bars, keys, "ts", rows_per_chunk, summary=summary)
     padded = with_halo(chunked, keys, "ts", halo=window)
     w = Window.partitionBy(*keys, CHUNK).orderBy("ts")
 
@@ -105,6 +110,18 @@ def indicator_frame(
     return out.drop(HALO, CHUNK)
 
 
+def _unchunked(bars: DataFrame, keys: list[str], window: int, extra: list[str], with_index: bool) -> DataFrame:
+    """The same columns with one window partition per series (every series fits one chunk)."""
+    w = Window.partitionBy(*keys).orderBy("ts")
+    base = bars.select(*keys, "ts", *PRICES, *extra, *[c.alias(n) for n, c in previous_values(w).items()])
+    cols = indicator_columns(w, window)
+    selected = [*keys, "ts", *PRICES, *extra, "pc", "pv", *[c.alias(n) for n, c in cols.items()]]
+    if with_index:
+        selected.append((F.row_number().over(w) - 1).cast("long").alias("idx"))
+        selected.append(F.count(F.lit(1)).over(Window.partitionBy(*keys)).cast("long").alias("n"))
+    return base.select(*selected).withColumn("is_weekday", is_weekday(F.col("ts")))
+
+
 def segment_of(idx: Column, n: Column, share: float = 0.9) -> Column:
     """``historic`` for the first floor(share * n) bars of a series, else ``realtime``."""
     return F.when(idx < F.floor(n * F.lit(share)), F.lit("historic")).otherwise(F.lit("realtime"))

@@ -22,8 +22,29 @@ HALO = "_halo"
 CHUNK = "_chunk"
 
 
+def series_summary(df: DataFrame, keys: list[str], order: str = "ts") -> DataFrame:
+    """One row per series: bar count (``_n``) and first and last time in microseconds."""
+    us = F.unix_micros(F.col(order))
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(us).alias("_t0"), F.max(us).alias("_t1"))
+
+
+def fits_one_chunk(summary: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> bool:
+    """Whether every series has at most ``rows_per_chunk`` bars (one small aggregate, collected).
+
+    When it holds, plain per-series windows give the same result as the chunked plan
+    with fewer stages; when one series is larger, the chunked plan spreads it.
+    """
+    longest = summary.agg(F.max("_n")).collect()[0][0]
+    return longest is None or longest <= rows_per_chunk
+
+
 def assign_chunks(
-    df: DataFrame, keys: list[str], order: str = "ts", rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, reverse: bool = False
+    df: DataFrame,
+    keys: list[str],
+    order: str = "ts",
+    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+    reverse: bool = False,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """``df`` with a chunk number per row: equal time spans per series, sized for ``rows_per_chunk`` rows.
 
@@ -32,7 +53,7 @@ def assign_chunks(
     With ``reverse`` the numbers run backwards in time.
     """
     us = F.unix_micros(F.col(order))
-    stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(us).alias("_t0"), F.max(us).alias("_t1"))
+    stats = summary if summary is not None else series_summary(df, keys, order)
     span = F.col("_t1") - F.col("_t0")
     # A series of at most rows_per_chunk bars is one chunk; a longer one gets a width below its span.
     scaled = F.floor(span.cast("double") / F.col("_n") * F.lit(float(rows_per_chunk))).cast("long")
@@ -106,7 +127,11 @@ def over_series(
     ``order``) and returns a dict of name to Column; every expression may look back
     at most ``halo`` rows.  The result has the same rows as ``df``.
     """
-    chunked = assign_chunks(df, keys, order, rows_per_chunk)
+    summary = series_summary(df, keys, order)
+    if fits_one_chunk(summary, rows_per_chunk):
+        w = Window.partitionBy(*keys).orderBy(order)
+        return df.select(*df.columns, *[c.alias(n) for n, c in columns(w).items()])
+    chunked = assign_chunks(df, keys, order, rows_per_chunk, summary=summary)
     padded = with_halo(chunked, keys, order, halo=halo)
     w = Window.partitionBy(*keys, CHUNK).orderBy(order)
     added = columns(w)
@@ -120,7 +145,13 @@ def series_positions(df: DataFrame, keys: list[str], *, order: str = "ts", rows_
     Positions come from a row number inside each chunk plus the rows of earlier
     chunks, so no task ever sorts a whole hot series.
     """
-    chunked = assign_chunks(df, keys, order, rows_per_chunk)
+    summary = series_summary(df, keys, order)
+    if fits_one_chunk(summary, rows_per_chunk):
+        w = Window.partitionBy(*keys).orderBy(order)
+        return df.withColumn("idx", (F.row_number().over(w) - 1).cast("long")).withColumn(
+            "n", F.count(F.lit(1)).over(Window.partitionBy(*keys)).cast("long")
+        )
+    chunked = assign_chunks(df, keys, order, rows_per_chunk, summary=summary)
     local = F.row_number().over(Window.partitionBy(*keys, CHUNK).orderBy(order)) - 1
     offsets = chunk_offsets(chunked, keys)
     return (
@@ -128,7 +159,7 @@ def series_positions(df: DataFrame, keys: list[str], *, order: str = "ts", rows_
         .join(offsets, [*keys, CHUNK])
         .withColumn("idx", (F.col("_offset") + F.col("_local")).cast("long"))
         .withColumnRenamed("_n", "n")
-        .drop("_local", "_offset", CHUNK)
+        .select(*df.columns, "idx", "n")
     )
 
 
@@ -142,7 +173,13 @@ def ahead(
 ) -> DataFrame:
     """Like :func:`over_series` but in reverse time order: ``columns(w)`` sees up to ``halo``
     *later* rows through ``lag`` over ``w`` (so ``lag(c, h)`` is the value ``h`` bars ahead)."""
-    chunked = assign_chunks(df, keys, "ts", rows_per_chunk, reverse=True).withColumn("_rev", -F.unix_micros(F.col("ts")))
+    summary = series_summary(df, keys, "ts")
+    if fits_one_chunk(summary, rows_per_chunk):
+        w = Window.partitionBy(*keys).orderBy(F.col("ts").desc())
+        return df.select(*df.columns, *[c.alias(n) for n, c in columns(w).items()])
+    chunked = assign_chunks(df, keys, "ts", rows_per_chunk, reverse=True, summary=summary).withColumn(
+        "_rev", -F.unix_micros(F.col("ts"))
+    )
     padded = with_halo(chunked, keys, "_rev", halo=halo)
     w = Window.partitionBy(*keys, CHUNK).orderBy("_rev")
     added = columns(w)
