@@ -56,3 +56,33 @@ def test_symbols_per_day_within_five_percent(spark, sf001):
     assert len(got) == len(exact)
     for day, n in zip(exact["day"], exact["n"]):
         assert abs(got[day.date()] - n) <= 0.05 * n
+
+
+def test_return_correlation_matches_sql(spark, sf001):
+    assert_same(an.return_correlation(spark, sf001), sf001, an.RETURN_CORRELATION_SQL, rel=1e-6)
+
+
+def test_correlation_blocks_do_not_change_results(spark):
+    import math as m
+
+    from tickframe.operators.correlation import return_correlation
+
+    # Made-up returns for the test: a constant series, a duplicated day and sparse overlaps.
+    rows = []
+    for k, sym in enumerate(["A", "B", "C", "D", "E"]):
+        for d in range(80):
+            if sym == "E" and d % 2:
+                continue
+            x = 0.01 if sym == "D" else m.sin(d * (k + 1)) / 10
+            rows.append((sym, d, x))
+    rows.append(("A", 3, 0.5))
+    df = spark.createDataFrame(rows, "symbol string, d int, ret double").selectExpr(
+        "symbol", "date_add(DATE'2020-01-01', d) AS day", "ret"
+    )
+    one = sorted(tuple(r) for r in return_correlation(df, min_days=30).collect())
+    many = sorted(tuple(r) for r in return_correlation(df, min_days=30, block_size=2, days_per_chunk=7).collect())
+    assert len(one) == len(many) == 10
+    for a, b in zip(one, many):
+        assert a[:3] == b[:3]
+        assert (a[3] is None and b[3] is None) or abs(a[3] - b[3]) < 1e-9
+    assert all(r[3] is None for r in one if "D" in r[:2])

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickframe.operators import analytics as ops
 from tickframe.operators.bars import landed_bars
+from tickframe.operators.correlation import return_correlation as pairwise_correlation
 from tickframe.plans.common import BARS_SQL, INDICATORS_SQL, bars, segments
 from tickframe.sources.tables import read_table
 
@@ -139,3 +141,21 @@ def approx_return_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_symbols_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC day: approximate count of distinct symbols with a landed bar."""
     return ops.symbols_per_day(landed_bars(read_table(spark, root, "price_bars")))
+
+
+def return_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation of daily log returns for every pair of daily symbols over common days."""
+    rows = segments(spark, root).where((F.col("timeframe") == "D1") & F.col("log_return").isNotNull())
+    returns = rows.select("symbol", F.to_date("ts").alias("day"), F.col("log_return").alias("ret"))
+    return pairwise_correlation(returns)
+
+
+RETURN_CORRELATION_SQL = (
+    INDICATORS_SQL
+    + """,
+r AS (SELECT symbol, CAST(ts AS DATE) AS day, log_return AS x FROM ind WHERE timeframe = 'D1' AND log_return IS NOT NULL)
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS n_days,
+       CASE WHEN var_pop(a.x) > 0 AND var_pop(b.x) > 0 THEN corr(a.x, b.x) END AS corr
+FROM r a JOIN r b ON a.day = b.day AND a.symbol < b.symbol
+GROUP BY ALL HAVING count(*) >= 60"""
+)
