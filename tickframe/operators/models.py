@@ -61,31 +61,43 @@ def side_of(keys: list[Column], seed: int = DEFAULT_SEED, train_share: float = T
 
 def moments(train: DataFrame, keys: list[str], features: list[str] | None = None, label: str = LABEL) -> DataFrame:
     """Per series: n_train, means, stddevs (sample), the feature covariance matrix (row-major)
-    and covariances of each feature with the label."""
+    and covariances of each feature with the label.
+
+    Two aggregates, both combined map-side: per-series means (with min and max, so a
+    constant feature gets a deviation of exactly 0), then sums of products of the
+    centred values.  Plain sums keep the aggregation buffer small; centring keeps them
+    accurate.
+    """
     features = features or FEATURES
     k = len(features)
-    cov = {}
-    for i in range(k):
-        for j in range(i, k):
-            cov[(i, j)] = F.covar_samp(features[i], features[j]).alias(f"_c{i}_{j}")
-    aggs = [
+    cols = [*features, label]
+    first = train.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_train"),
-        F.avg(label).alias("_ymean"),
-        *[F.avg(f).alias(f"_m{i}") for i, f in enumerate(features)],
-        *[F.stddev_samp(f).alias(f"_s{i}") for i, f in enumerate(features)],
-        *cov.values(),
-        *[F.covar_samp(f, label).alias(f"_cy{i}") for i, f in enumerate(features)],
-    ]
-    m = train.groupBy(*keys).agg(*aggs)
-    matrix = [F.col(f"_c{min(i, j)}_{max(i, j)}") for i in range(k) for j in range(k)]
+        *[F.avg(c).alias(f"_m{i}") for i, c in enumerate(cols)],
+        *[(F.max(c) == F.min(c)).alias(f"_k{i}") for i, c in enumerate(features)],
+    )
+    d = [F.col(c) - F.col(f"_m{i}") for i, c in enumerate(cols)]
+    sums = [F.sum(d[i]).alias(f"_s{i}") for i in range(k + 1)]
+    prods = [F.sum(d[i] * d[j]).alias(f"_p{i}_{j}") for i in range(k + 1) for j in range(i, k + 1)]
+    second = train.join(first.select(*keys, *[f"_m{i}" for i in range(k + 1)]), keys).groupBy(*keys).agg(*sums, *prods)
+    m = first.join(second, keys)
+    n = F.col("n_train")
+
+    def cov(i: int, j: int):
+        a, b = min(i, j), max(i, j)
+        return (F.col(f"_p{a}_{b}") - F.col(f"_s{a}") * F.col(f"_s{b}") / n) / (n - 1)
+
+    def sd(i: int):
+        return F.when(F.col(f"_k{i}"), F.lit(0.0)).otherwise(F.sqrt(F.greatest(cov(i, i), F.lit(0.0))))
+
     return m.select(
         *keys,
         "n_train",
-        "_ymean",
+        F.col(f"_m{k}").alias("_ymean"),
         F.array(*[F.col(f"_m{i}") for i in range(k)]).alias("means"),
-        F.array(*[F.col(f"_s{i}") for i in range(k)]).alias("stddevs"),
-        F.array(*matrix).alias("_cov"),
-        F.array(*[F.col(f"_cy{i}") for i in range(k)]).alias("_covy"),
+        F.array(*[F.when(n > 1, sd(i)) for i in range(k)]).alias("stddevs"),
+        F.array(*[F.when(n > 1, cov(i, j)) for i in range(k) for j in range(k)]).alias("_cov"),
+        F.array(*[F.when(n > 1, cov(i, k)) for i in range(k)]).alias("_covy"),
     )
 
 

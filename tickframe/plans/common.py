@@ -32,6 +32,18 @@ def staged_bars(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(BAR).parquet(location)
 
 
+def stage(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder in the shared work folder and read it back.
+
+    Used where a plan reads the same intermediate rows more than once (fit, then
+    score): it cuts the lineage, so later passes and task retries read files instead
+    of recomputing the indicator pipeline.
+    """
+    location = work_location(spark, job)
+    df.write.mode("overwrite").parquet(location)
+    return spark.read.schema(df.schema).parquet(location)
+
+
 def daily_series(spark: SparkSession, root: str) -> DataFrame:
     """One D1 bar per (symbol, UTC day) of ``<root>/price_bars``."""
     return daily_bars(landed_bars(read_table(spark, root, "price_bars")))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickframe.operators import models as ops
 from tickframe.operators.series import ahead
-from tickframe.plans.common import INDICATORS_SQL, historic, segments
+from tickframe.plans.common import INDICATORS_SQL, historic, segments, stage
 from tickframe.schema import FEATURES, LABEL, MODEL, SERIES_KEYS
 from tickframe.session import work_location
 
@@ -90,8 +90,8 @@ WHERE (symbol, timeframe) IN (SELECT symbol, timeframe FROM complete GROUP BY AL
 
 
 def fit_models(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """(sided rows, model table) for the gated series."""
-    rows = sided_rows(spark, root)
+    """(sided rows, model table) for the gated series; the sided rows are staged once."""
+    rows = stage(spark, sided_rows(spark, root), "model-rows")
     models = ops.fit(rows.where(F.col("side") == "train"), SERIES_KEYS)
     return rows, models
 
@@ -177,7 +177,7 @@ def next_bar_forecast(spark: SparkSession, root: str, horizon: int = 1) -> DataF
         return {"label": F.lag("close", horizon).over(w), "_label_segment": F.lag("segment", horizon).over(w)}
 
     rows = ahead(segments(spark, root), SERIES_KEYS, later, halo=horizon)
-    rows = ops.complete_rows(rows, FEATURES, "label")
+    rows = stage(spark, ops.complete_rows(rows, FEATURES, "label"), "forecast-rows")
     train = rows.where((F.col("segment") == "historic") & (F.col("_label_segment") == "historic"))
     test = rows.where(F.col("segment") == "realtime")
     models = ops.fit(ops.gated(train, SERIES_KEYS), SERIES_KEYS, FEATURES, "label")
