@@ -7,6 +7,7 @@ it is read from the session, never invented on a machine-local path.
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
@@ -62,20 +63,28 @@ def ship_package(spark: SparkSession) -> None:
 
     Jobs that run Python on executors (grouped pandas functions, stateful streams)
     send functions of this package to the workers, which must import it.  The package
-    is zipped once and added with ``addPyFile``; Spark distributes the file to every
-    executor itself.
+    is zipped in memory, written once to the shared work folder and added with
+    ``addPyFile``, which distributes it to every executor.
     """
     sc = spark.sparkContext
     key = sc.applicationId
     if key in _SHIPPED:
         return
     package = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="tickframe-code-"), "tickframe.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, names in os.walk(package):
             for name in names:
                 if name.endswith(".py"):
                     path = os.path.join(folder, name)
                     zf.write(path, os.path.relpath(path, os.path.dirname(package)))
-    sc.addPyFile(archive)
+    target = f"{work_location(spark, 'code')}/tickframe.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    stream = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        stream.write(bytearray(buffer.getvalue()))
+    finally:
+        stream.close()
+    sc.addPyFile(target)
     _SHIPPED.add(key)
