@@ -114,7 +114,8 @@ SERVED_COLUMNS = ", ".join(
 def declare_table(spark: SparkSession, database: str, table: str, location: str) -> str:
     """Declare ``database`` and an external Parquet table over ``location``, partitioned by
     segment and symbol, and register the partitions found.  Safe to run any number of times."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    home = f"{checkpoint_root(spark)}/tickframe/catalog/{database}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{home}'")
     name = f"{database}.{table}"
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({SERVED_COLUMNS}, segment STRING, symbol STRING) "
