@@ -176,7 +176,7 @@ def next_bar_forecast(spark: SparkSession, root: str, horizon: int = 1) -> DataF
     def later(w):
         return {"label": F.lag("close", horizon).over(w), "_label_segment": F.lag("segment", horizon).over(w)}
 
-    rows = ahead(segments(spark, root), SERIES_KEYS, later, halo=horizon)
+    rows = ahead(stage(spark, segments(spark, root), "segments"), SERIES_KEYS, later, halo=horizon)
     rows = stage(spark, ops.complete_rows(rows, FEATURES, "label"), "forecast-rows")
     train = rows.where((F.col("segment") == "historic") & (F.col("_label_segment") == "historic"))
     test = rows.where(F.col("segment") == "realtime")
