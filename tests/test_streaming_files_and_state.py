@@ -78,3 +78,22 @@ def test_streaming_scoring_runs(spark, sf0001):
     out = jobs.streaming_scoring(spark, sf0001)
     assert set(out.columns) == {"symbol", "ts", "close", "prediction"}
     assert out.where(F.col("prediction").isNull()).count() == 0
+
+
+def test_csv_folder_stream_numbers_lines_across_file_splits(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # Made-up landed file for the test, long enough to be cut into many splits.
+    lines = ["datetime,open,high,low,close,volume"] + [f"2024-01-{1 + i % 28:02d} 10:{i % 60:02d}:00,{i},{i + 1},{i},{i},{i * 10}" for i in range(400)]
+    (landing / "SPL.US_H1.csv").write_text("\n".join(lines) + "\n")
+    base = work_location(spark, "t-csv-split")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        files.run_csv_folder(spark, files.csv_folder_stream(spark, str(landing)), f"{base}/bars", f"{base}/bad", f"{base}/ck")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    got = {r["line_no"]: r for r in files.read_csv_output(spark, f"{base}/bars").collect()}
+    assert len(got) == 400 and min(got) == 2 and max(got) == 401
+    for i in range(400):
+        assert got[i + 2]["open"] == float(i) and got[i + 2]["volume"] == float(i * 10)

@@ -1,9 +1,10 @@
 """File-based streams: landed CSV files in, keyed JSON bar messages out.
 
-* :func:`run_csv_folder` treats a landing folder of bar files as a stream.  Each file
-  is read whole (one row), split into numbered lines and classified with the same
-  rules as the batch ingestion; good rows and bad lines are written per micro-batch.
-  The checkpoint records processed files, so no file is read twice.
+* :func:`run_csv_folder` treats a landing folder of bar files as a stream.  Lines are
+  read with the splittable text source, numbered from their file splits and
+  classified with the same rules as the batch ingestion; good rows and bad lines are
+  written per micro-batch.  The checkpoint records processed files, so no file is
+  read twice.
 * :func:`publish_segment` streams the files of one segment of the indicator dataset
   and writes one keyed JSON message per bar to Kafka, or to a Parquet sink of the
   same ``(key, value)`` shape; the checkpoint makes a rerun send nothing again.
@@ -11,7 +12,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,22 +25,46 @@ MESSAGE = T.StructType([T.StructField("key", T.BinaryType()), T.StructField("val
 
 
 def csv_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 10) -> DataFrame:
-    """Whole landed files as a stream: one row per file with ``file_name`` and ``text``."""
-    raw = (
-        spark.readStream.format("text")
-        .option("wholetext", True)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .load(folder)
-    )
+    """Lines of landed files as a stream: ``file_name``, the file split they belong to
+    (``_block``, its byte offset) and the line text.
+
+    The text source splits large files across tasks; line numbers are assigned per
+    micro-batch from the splits (see :func:`number_lines`).
+    """
+    raw = spark.readStream.format("text").option("maxFilesPerTrigger", max_files_per_trigger).load(folder)
     name = F.url_decode(F.regexp_replace(F.substring_index(F.col("_metadata.file_path"), "/", -1), r"\+", "%2B"))
-    return raw.select(name.alias("file_name"), F.col("value").alias("text"))
+    return raw.select(
+        name.alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value").alias("line"),
+    )
+
+
+def number_lines(spark: SparkSession, lines: DataFrame, staging: str) -> DataFrame:
+    """1-based line numbers for the lines of one micro-batch.
+
+    Rows of a file split are read in order by one task, so a per-task sequence id gives
+    each row's position inside its split; the rows of earlier splits of the same file
+    give the offset.  The sequence ids are written once (``staging``) so every later
+    pass and any retry sees the same numbers.  Only one row per split is aggregated, so
+    a very large file is numbered by many tasks.
+    """
+    tagged = lines.withColumn("_seq", F.monotonically_increasing_id())
+    tagged.write.mode("overwrite").parquet(staging)
+    tagged = spark.read.parquet(staging)
+    splits = tagged.groupBy("file_name", "_block").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_offset", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+    numbered = tagged.join(splits, ["file_name", "_block"])
+    return numbered.select("file_name", (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).alias("line_no"), "line")
 
 
 def run_csv_folder(spark: SparkSession, files: DataFrame, output: str, quarantine: str, checkpoint: str) -> None:
     """Classify every file available now; good rows and bad lines go to folders named by batch id."""
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        classified = text.classify_rows(text.whole_file_lines(df)).persist()
+        numbered = number_lines(spark, df, f"{checkpoint}-staging/batch={batch_id}")
+        classified = text.classify(numbered).persist()
         try:
             text.good_bars(classified).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
             text.bad_lines(classified).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
