@@ -38,3 +38,17 @@ def test_lookback_positions_and_lookahead_do_not_depend_on_chunks(spark, sf001):
     assert _rows(over_series(b, KEYS, back, halo=7, rows_per_chunk=40)) == _rows(over_series(b, KEYS, back, halo=7))
     assert _rows(ahead(b, KEYS, fwd, halo=2, rows_per_chunk=40)) == _rows(ahead(b, KEYS, fwd, halo=2))
     assert _rows(series_positions(b, KEYS, rows_per_chunk=30)) == _rows(series_positions(b, KEYS))
+
+
+def test_bursts_are_cut_again(spark):
+    import datetime as dt
+
+    # Made-up one-second series for the test: a burst of 2,000 bars in one hour and 200 bars spread over a year.
+    start = dt.datetime(2020, 1, 1)
+    burst = [start + dt.timedelta(seconds=i) for i in range(2000)]
+    spread = [start + dt.timedelta(days=1 + i * 1.8) for i in range(200)]
+    rows = [("HOT", "S1", t, 1.0 + (i % 7), 2.0 + (i % 5), 0.5, 1.0 + (i * 3) % 11, float(i % 9)) for i, t in enumerate(burst + spread)]
+    b = spark.createDataFrame(rows, "symbol string, timeframe string, ts timestamp, open double, high double, low double, close double, volume double")
+    sizes = [r["n"] for r in assign_chunks(b, KEYS, rows_per_chunk=100).groupBy("_chunk").agg(F.count(F.lit(1)).alias("n")).collect()]
+    assert max(sizes) <= 300
+    assert _rows(indicator_segments(b, rows_per_chunk=100)) == _rows(indicator_segments(b))

@@ -45,12 +45,18 @@ def assign_chunks(
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
     reverse: bool = False,
     summary: DataFrame | None = None,
+    refinements: int = 3,
 ) -> DataFrame:
-    """``df`` with a chunk number per row: equal time spans per series, sized for ``rows_per_chunk`` rows.
+    """``df`` with a chunk key per row, ordered like time within each series.
 
-    The per-series summary has one row per series; it is joined back by key (Spark
-    broadcasts it when its measured size allows, and splits a skewed key otherwise).
-    With ``reverse`` the numbers run backwards in time.
+    First level: equal time spans per series, sized from its average density for
+    ``rows_per_chunk`` rows.  Then, up to ``refinements`` times, a chunk that still
+    holds more rows (a burst of bars in a short time) is cut into equal spans sized
+    from its own count.  The key is the struct of the level numbers; with ``reverse``
+    they are negated, so the order runs backwards in time.
+
+    The per-series and per-chunk counts are small tables joined back by key (Spark
+    broadcasts them when their measured size allows, and splits a skewed key otherwise).
     """
     us = F.unix_micros(F.col(order))
     stats = summary if summary is not None else series_summary(df, keys, order)
@@ -58,9 +64,23 @@ def assign_chunks(
     # A series of at most rows_per_chunk bars is one chunk; a longer one gets a width below its span.
     scaled = F.floor(span.cast("double") / F.col("_n") * F.lit(float(rows_per_chunk))).cast("long")
     width = F.when(F.col("_n") <= rows_per_chunk, span + F.lit(1)).otherwise(scaled + F.lit(1))
-    stats = stats.select(*keys, "_t0", width.alias("_w"))
-    chunk = F.floor((us - F.col("_t0")) / F.col("_w")).cast("long")
-    return df.join(stats, keys).withColumn(CHUNK, -chunk if reverse else chunk).drop("_t0", "_w")
+    stats = stats.select(*keys, F.col("_t0").alias("_base"), width.alias("_w"))
+    rows = df.join(stats, keys)
+    levels: list[str] = []
+    for level in range(refinements + 1):
+        name = f"_c{level}"
+        rows = rows.withColumn(name, F.floor((us - F.col("_base")) / F.col("_w")).cast("long"))
+        rows = rows.withColumn("_base", F.col("_base") + F.col(name) * F.col("_w"))
+        levels.append(name)
+        if level == refinements:
+            break
+        counts = rows.groupBy(*keys, *levels, "_w").agg(F.count(F.lit(1)).alias("_cn"))
+        finer = F.floor(F.col("_w").cast("double") / F.col("_cn") * F.lit(float(rows_per_chunk))).cast("long") + F.lit(1)
+        counts = counts.select(*keys, *levels, F.when(F.col("_cn") <= rows_per_chunk, F.col("_w")).otherwise(finer).alias("_w_next"))
+        rows = rows.join(counts, [*keys, *levels]).drop("_w").withColumnRenamed("_w_next", "_w")
+    sign = -1 if reverse else 1
+    key = F.struct(*[(F.col(c) * sign).alias(c.lstrip("_")) for c in levels])
+    return rows.withColumn(CHUNK, key).drop("_base", "_w", *levels)
 
 
 def with_halo(df: DataFrame, keys: list[str], order: str, halo: int) -> DataFrame:
