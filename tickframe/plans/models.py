@@ -125,9 +125,13 @@ def mae(spark: SparkSession, root: str) -> DataFrame:
     return ops.metrics(predict_test_rows(spark, root), SERIES_KEYS).select(*SERIES_KEYS, "n_test", "mae")
 
 
-def save_models(models: DataFrame, location: str) -> None:
-    """Write the model table, one directory per series, replacing the models of the series written."""
-    models.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+def save_models(models: DataFrame, location: str, replace_all: bool = False) -> None:
+    """Write the model table, one directory per series.
+
+    By default the models of the series written replace their earlier models and other
+    series keep theirs; with ``replace_all`` the location holds only these models.
+    """
+    models.write.mode("overwrite").option("partitionOverwriteMode", "static" if replace_all else "dynamic").partitionBy(
         "timeframe", "symbol"
     ).parquet(location)
 
@@ -140,7 +144,7 @@ def load_models(spark: SparkSession, location: str) -> DataFrame:
 def save_and_load_models(spark: SparkSession, root: str) -> DataFrame:
     """Save the per-series models to a model location and load them back."""
     location = work_location(spark, "models")
-    save_models(fit_linear_model(spark, root), location)
+    save_models(fit_linear_model(spark, root), location, replace_all=True)
     return load_models(spark, location)
 
 

@@ -36,15 +36,16 @@ class PublishMode(enum.Enum):
     SKIP = "skip"
 
 
-def write_segments(segments: DataFrame, location: str, max_records_per_file: int = 5_000_000) -> None:
+def write_segments(segments: DataFrame, location: str, max_records_per_file: int = 5_000_000, replace_all: bool = False) -> None:
     """Write the segmented indicator table as Snappy Parquet in segment=/symbol= folders.
 
-    Partitions present in ``segments`` replace the same partitions at ``location``; others stay.
+    By default partitions present in ``segments`` replace the same partitions at
+    ``location`` and others stay; with ``replace_all`` the whole dataset is replaced.
     Tasks write their own files per folder, so a very large symbol is written in parallel.
     """
     (
         segments.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
         .option("maxRecordsPerFile", max_records_per_file)
         .option("compression", "snappy")
         .partitionBy(*PARTITIONS)
@@ -66,7 +67,7 @@ def _stable_location(spark: SparkSession, job: str, root: str) -> str:
 def build_indicator_segments(spark: SparkSession, root: str) -> DataFrame:
     """Landed bars to the segmented indicator dataset, written once for all series and read back."""
     location = work_location(spark, "indicators")
-    write_segments(indicator_segments(bars(spark, root)), location)
+    write_segments(indicator_segments(bars(spark, root)), location, replace_all=True)
     return read_segments(spark, location)
 
 
@@ -146,7 +147,7 @@ def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     merged = quality.upsert_daily(read_table(spark, root, "stored_bars"), daily_series(spark, root), F.current_timestamp())
     merged.write.mode("overwrite").partitionBy("timeframe").parquet(store)
     indicators = _stable_location(spark, "indicators", root)
-    write_segments(indicator_segments(bars(spark, root)), indicators)
+    write_segments(indicator_segments(bars(spark, root)), indicators, replace_all=True)
     served = _stable_location(spark, "served", root)
     publish(spark, indicators, served, PublishMode.OVERWRITE)
     name = declare_table(spark, "market", "indicators_" + served.rsplit("/", 1)[-1], served)
