@@ -39,22 +39,22 @@ def indicator_table(spark: SparkSession, root: str) -> DataFrame:
 INDICATOR_TABLE_SQL = INDICATORS_SQL + f"\nSELECT {', '.join(KEY + PRICES + INDICATORS)}, is_weekday FROM ind"
 
 
-def _one(name: str):
+def _one(name: str, doc: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
         return _frame(spark, root).select(*KEY, name)
 
     job.__name__ = name
-    job.__doc__ = f"Per bar: ``{name}`` over its series (see :mod:`tickframe.operators.indicators`)."
+    job.__doc__ = doc
     return job
 
 
-price_change = _one("price_change")
-daily_return = _one("daily_return")
-log_return = _one("log_return")
-volume_change = _one("vol_change")
-true_range = _one("tr")
-sma = _one("sma")
-rsi = _one("rsi")
+price_change = _one("price_change", "Per bar: close minus the previous bar's close in its series.")
+daily_return = _one("daily_return", "Per bar: simple return of close on the previous close; null when that is null or 0.")
+log_return = _one("log_return", "Per bar: natural log of close over the previous close; null unless the ratio is positive.")
+volume_change = _one("vol_change", "Per bar: fractional change of volume from the previous bar; null when that is null or 0.")
+true_range = _one("tr", "Per bar: largest of high - low and the distances of high and low from the previous close.")
+sma = _one("sma", "Per bar: mean close of the bar and the six before it.")
+rsi = _one("rsi", "Per bar: relative strength index from seven-bar means of gains and losses; null without losses.")
 
 
 def volume_ma(spark: SparkSession, root: str) -> DataFrame:
