@@ -112,8 +112,8 @@ def smoothed_parts(counts: DataFrame) -> DataFrame:
     Rows with ``part`` "direct" hold an n-gram's discounted share of its history, and
     rows with "left" hold the weight that a history leaves to the next lower order.
     """
-    orders = counts.withColumn("size", F.lit(ORDER))
     lower = counts
+    orders = counts.withColumn("size", F.lit(ORDER))
     for size in range(ORDER - 1, 0, -1):  # lower orders count the different characters before them
         lower = lower.groupBy("language", (F.col("gram") % CLASSES**size).alias("gram")).agg(F.count("*").alias("n"))
         orders = orders.unionByName(lower.withColumn("size", F.lit(size)))
@@ -163,7 +163,7 @@ def fit_language_model(trusted: DataFrame) -> dict[str, np.ndarray]:
     def table(key, parts):
         return pa.table({"language": [key[0].as_py()], "surprise": [surprise_table(parts).tobytes()]})
 
-    tables = smoothed_parts(count_grams(trusted)).groupBy("language").applyInArrow(table, "language string, surprise binary")
+    tables = smoothed_parts(written(count_grams(trusted), "gram-counts")).groupBy("language").applyInArrow(table, "language string, surprise binary")
     return {row["language"]: np.frombuffer(row["surprise"], np.float32) for row in tables.toLocalIterator()}
 
 
