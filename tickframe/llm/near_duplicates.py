@@ -58,7 +58,7 @@ def _least_overlap(size, percent: int):
 
 def _extra(size):
     """Further first shingles that the hash order takes in, and asks to be shared."""
-    return size // 32 + 1
+    return size // 10 + 1
 
 
 def _shingle_table(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -81,10 +81,24 @@ def _pass_hash_order(sets: DataFrame, percent: int) -> DataFrame:
     rows = sets.select("id", "n_shingles", F.explode("first").alias("shingle"))
     shared = rows.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1").select("shingle")
     counts = rows.join(shared, "shingle", "left_semi").groupBy("id", "n_shingles").agg(F.count("*").alias("shared"))
-    least = F.expr(f"(n_shingles * {percent} + 99) div 100 div 32 + 1")
+    least = F.expr(f"(n_shingles * {percent} + 99) div 100 div 10 + 1")
     return counts.where(F.col("shared") >= least).select("id")
 
 
+def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id is in ``ids``.
+
+    A bitmap of hashed ids, of at most 4 MB, drops most other rows before their texts are
+    shuffled.  With very many ids it drops fewer, but never a wrong one.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(2**25))
+    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bitmaps = ids.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    placed = docs.withColumns({"bucket": bucket, "bit": bit}).join(F.broadcast(bitmaps), "bucket")
+    is_set = F.expr("shiftright(cast(conv(hex(substring(bits, cast(bit div 8 as int) + 1, 1)), 16, 10) as int), cast(bit % 8 as int)) & 1 = 1")
+    return placed.where(is_set).select(docs.columns).join(ids, "id", "left_semi")
+
+
 def _shared_shingles(docs: DataFrame, size: int) -> DataFrame:
     """Per set: its size and the shingles that other sets here have too, the rarest first."""
 
@@ -198,8 +212,8 @@ def link_near_duplicates(
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("binary").alias("text"))
     table = written(_shingle_table(rows, shingle_words, percent), "shingles")
     copies = written(table.where("digest is not null").groupBy("digest").agg(F.min("id").alias("id")), "distinct-sets")
-    left = _pass_hash_order(table.join(copies, ["digest", "id"], "left_semi"), percent)
-    sets = written(_shared_shingles(rows.join(left, "id", "left_semi"), shingle_words), "shared-shingles")
+    left = written(_pass_hash_order(table.join(copies, ["digest", "id"], "left_semi"), percent), "hash-order")
+    sets = written(_shared_shingles(_only(rows, left), shingle_words), "shared-shingles")
     grouped = written(_groups(sets, percent), "groups")
     components = connected_components(_links(grouped, percent))
     linked = copies.join(components, copies["id"] == components["node"], "left").select("digest", F.coalesce("component", "id").alias("component"))
