@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 from tickframe.session import ship_package, work_location
 
 
+PIECE_BYTES = 2_000_000
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder``, or in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -25,6 +28,14 @@ def other_columns(df: DataFrame, taken: Sequence[str]) -> list[str]:
     return [f"`{name.replace('`', '``')}`" for name in df.columns if name.lower() not in names]
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of about ``PIECE_BYTES``, as Python values take many times the room of Arrow's."""
+    for batch in batches:
+        rows = max(1, int(batch.num_rows * PIECE_BYTES / max(batch.nbytes, PIECE_BYTES)))
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def add_columns(
     df: DataFrame,
     inputs: Sequence[Column],
@@ -46,7 +57,7 @@ def add_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
-        for batch in batches:
+        for batch in _pieces(batches):
             made = compute(*batch.columns[n_kept:])
             arrays = [x if isinstance(x, pa.Array) else pa.array(x, kind) for x, kind in zip(made, types, strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:n_kept], *arrays], names=names)

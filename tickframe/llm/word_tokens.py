@@ -23,7 +23,7 @@ from tickframe.session import ship_package
 #: Words of the broadcast table, about 30 MB in a Python worker.
 TABLE_WORDS = 200_000
 #: Distinct words that a task of the counting job holds before it passes them on.
-PENDING_WORDS = 500_000
+PENDING_WORDS = 300_000
 
 #: How the vocabulary's texts are split into words (the published pattern of the vocabulary).
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -69,8 +69,8 @@ def distinct_words(docs: DataFrame, text: str, vocabulary) -> DataFrame:
     def count(batches):
         splitter, seen = WordSplitter(vocabulary.value), Counter()
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                seen.update(splitter.split(text))
+            for text in batch.column(0):
+                seen.update(splitter.split(text.as_py()))
                 if len(seen) >= PENDING_WORDS:
                     yield pa.RecordBatch.from_pydict({"word": list(seen), "n": list(seen.values())})
                     seen.clear()
