@@ -56,9 +56,9 @@ def _least_overlap(size, percent: int):
     return (size * percent + 99) // 100
 
 
-def _extra(size):
-    """Further first shingles that the hash order takes in, and asks to be shared."""
-    return size // 10 + 1
+def _rarity(words: int) -> int:
+    """Divisor for the share of a set that the hash order asks to be shared; short shingles recur by chance."""
+    return 10 * max(1, words - 2)
 
 
 def _shingle_table(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -67,7 +67,7 @@ def _shingle_table(docs: DataFrame, size: int, percent: int) -> DataFrame:
     def build(batches):
         for batch in batches:
             sets = [shingle_set(text, size) for text in batch.column(1).to_pylist()]
-            first = [x[: len(x) - _least_overlap(len(x), percent) + _extra(len(x))] if len(x) else x for x in sets]
+            first = [x[: len(x) - _least_overlap(len(x), percent) + len(x) // _rarity(size) + 1] if len(x) else x for x in sets]
             digests = [xxhash.xxh3_128_digest(x.tobytes()) if len(x) else None for x in sets]
             columns = [pa.array([len(x) for x in sets], pa.int64()), pa.array(digests, pa.binary()), pa.array(first, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "n_shingles", "digest", "first"])
@@ -76,12 +76,12 @@ def _shingle_table(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.mapInArrow(build, f"id {kind}, n_shingles long, digest binary, first array<long>")
 
 
-def _pass_hash_order(sets: DataFrame, percent: int) -> DataFrame:
+def _pass_hash_order(sets: DataFrame, size: int, percent: int) -> DataFrame:
     """The ids of the sets that share enough of their first shingles by hash."""
     rows = sets.select("id", "n_shingles", F.explode("first").alias("shingle"))
     shared = rows.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1").select("shingle")
     counts = rows.join(shared, "shingle", "left_semi").groupBy("id", "n_shingles").agg(F.count("*").alias("shared"))
-    least = F.expr(f"(n_shingles * {percent} + 99) div 100 div 10 + 1")
+    least = F.expr(f"(n_shingles * {percent} + 99) div 100 div {_rarity(size)} + 1")
     return counts.where(F.col("shared") >= least).select("id")
 
 
@@ -212,7 +212,7 @@ def link_near_duplicates(
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("binary").alias("text"))
     table = written(_shingle_table(rows, shingle_words, percent), "shingles")
     copies = written(table.where("digest is not null").groupBy("digest").agg(F.min("id").alias("id")), "distinct-sets")
-    left = written(_pass_hash_order(table.join(copies, ["digest", "id"], "left_semi"), percent), "hash-order")
+    left = written(_pass_hash_order(table.join(copies, ["digest", "id"], "left_semi"), shingle_words, percent), "hash-order")
     sets = written(_shared_shingles(_only(rows, left), shingle_words), "shared-shingles")
     grouped = written(_groups(sets, percent), "groups")
     components = connected_components(_links(grouped, percent))

@@ -66,9 +66,14 @@ def add_columns(
 
 
 def written(df: DataFrame, job: str) -> DataFrame:
-    """``df`` as a table in the shared work folder: computed once, and safe when executors are lost."""
+    """``df`` as a table in the shared work folder: computed once, and safe when executors are lost.
+
+    Spark keeps the shuffle files of a finished job until the driver collects garbage,
+    which a driver with little to do may not for hours; so it is asked to.
+    """
     path = work_location(df.sparkSession, job)
     df.write.parquet(path)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
