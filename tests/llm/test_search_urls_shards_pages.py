@@ -67,7 +67,7 @@ def test_article_without_its_surroundings(spark):
         f"<html><head><title>t</title><script>var a='</p>'</script></head><body>{around}<article><h1>Caf&eacute;</h1><p><b>{long}<br><p>Short.</article>{after}": f"Café\n{long.strip()}\nShort.",
         f"<body>{around}<div class='has-sidebar'><p>{long}</p>\n<p>a \n <i>b</i></p></div>{after}</body>": f"{long.strip()}\na b",
         f"<body>{around}{after}</body>": "",
-        "<![endif]-->plain &amp; simple": "-->plain & simple",
+        "<![endif]-->plain &amp; simple": "plain & simple",
         "": "",
         None: "",
     }

@@ -30,7 +30,7 @@ from tickframe.llm.rows import add_columns, tokenizer_path
 CHUNK_CHARS = 65_536
 TOKEN_LIMIT = 512
 #: Transitions and words that a worker keeps before it starts afresh.
-KEPT = 1_000_000
+KEPT = 250_000
 
 #: How the vocabulary's texts are split into words (the published pattern of the vocabulary).
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

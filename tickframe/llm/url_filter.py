@@ -111,7 +111,7 @@ def judge_urls(
                 out = [], []
                 for key, path, rule, verdict in zip(*(x.to_pylist() for x in (keys, paths, found, verdicts)), strict=True):
                     better, its = sweep.judge(key, path)
-                    if better is not None and (rule is None or (len(better), -better.index("/")) > (len(rule), -rule.index("/"))):
+                    if better is not None and (rule is None or (len(better), better.index("/")) > (len(rule), rule.index("/"))):
                         rule, verdict = better, its
                     out[0].append(rule)
                     out[1].append(verdict)
