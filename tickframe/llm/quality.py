@@ -34,7 +34,7 @@ SAMPLE_DOCUMENTS = 50_000
 #: all others share one that has learned from every language.
 LANGUAGES, LANGUAGE_DOCUMENTS = 30, 20
 #: Characters that a task gathers before it counts them.
-PENDING_CHARS = 4_000_000
+PENDING_CHARS = 1_000_000
 #: A document passes up to this quantile of the trusted documents' perplexity, times the margin.
 QUANTILE, MARGIN = 0.995, 1.25
 #: Characters of average text that each document starts with, so that a few odd words don't decide.

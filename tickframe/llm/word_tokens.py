@@ -20,8 +20,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from tickframe.llm.rows import add_columns, sha256_hex, tokenizer_path, written
 from tickframe.session import ship_package
 
-#: Words of the broadcast table, about 30 MB in a Python worker.
-TABLE_WORDS = 200_000
+#: Words of the broadcast table, about 15 MB in a Python worker.
+TABLE_WORDS = 100_000
 #: Distinct words that a task of the counting job holds before it passes them on.
 PENDING_WORDS = 300_000
 
