@@ -155,8 +155,8 @@ def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def series_fingerprints(rows: DataFrame) -> DataFrame:
-    """Per series: bar count and an order-independent hash sum of its bars' keys and values."""
-    h = F.xxhash64("ts", *PRICES)
+    """Per series: bar count and an order-independent hash sum of its bars' keys, values and nulls."""
+    h = F.xxhash64("ts", *PRICES, *[F.col(name).isNull() for name in PRICES])  # hashing alone skips nulls
     return rows.groupBy("symbol", "timeframe").agg(
         F.count(F.lit(1)).alias("_n"), F.sum(h.cast("decimal(38,0)")).alias("_h")
     )
