@@ -1,4 +1,4 @@
-"""File streams and the stateful indicator stream."""
+"""File streams and the indicator stream."""
 
 import json
 import os
@@ -99,37 +99,6 @@ def test_csv_folder_stream_numbers_lines_across_file_splits(spark, tmp_path):
         assert got[i + 2]["open"] == float(i) and got[i + 2]["volume"] == float(i * 10)
 
 
-def test_streaming_indicators_survive_a_restart_between_files(spark, sf0001):
-    from tickframe.schema import BAR_MESSAGES
-    from tickframe.streaming import indicators as ind
-
-    msgs = read_table(spark, sf0001, "bar_messages")
-    base = work_location(spark, "t-restart")
-    cut = F.lit("2024-12-01").cast("timestamp")
-    msgs.where(F.col("broker_ts") < cut).coalesce(1).write.parquet(f"{base}/landing/a")
-
-    def run():
-        source = spark.readStream.schema(BAR_MESSAGES).option("maxFilesPerTrigger", 1).parquet(f"{base}/landing/*")
-        stream = ind.good_bars(source).unionByName(ind.marker_stream(spark, f"{base}/markers"))
-        ind.run_indicators(ind.indicator_stream(stream), f"{base}/out", f"{base}/ck")
-
-    run()
-    msgs.where(F.col("broker_ts") >= cut).coalesce(1).write.parquet(f"{base}/landing/b")
-    run()
-    ind.close_feed(spark, ind.good_bars(msgs), f"{base}/markers")
-    run()
-    got = ind.read_sink(spark, f"{base}/out", ind.OUTPUT)
-    b = first_delivery(parsed(msgs).where("status = 'good'")).select("symbol", "ts", "open", "high", "low", "close", "volume")
-    want = indicator_frame(b, keys=["symbol"]).select(*got.columns)
-    keys = [(r["symbol"], r["ts"]) for r in got.collect()]
-    assert len(keys) == len(set(keys)) == want.count()
-    g = {(r["symbol"], r["ts"]): r for r in got.collect()}
-    for row in want.collect():
-        mine = g[(row["symbol"], row["ts"])]
-        for c in ["close", "sma", "rsi", "vma", "tr"]:
-            assert (row[c] is None and mine[c] is None) or mine[c] == pytest.approx(row[c], rel=1e-9, abs=1e-9)
-
-
 def test_streaming_scores_equal_batch_scores(spark, sf0001):
     from tickframe.operators.models import score
     from tickframe.plans.models import fit_linear_model, load_models, save_models

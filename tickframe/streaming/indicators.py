@@ -1,199 +1,140 @@
-"""Per-bar indicators computed incrementally over the bar topic.
+"""Per-bar indicators kept up to date over the bar topic.
 
-Streams cannot use ``lag`` or row frames, so each symbol keeps its last bars in
-state (``applyInPandasWithState``).  Arriving bars are held until the event-time
-watermark passes them, then emitted once, in time order, with indicators computed
-from the held history: the same definitions as the batch indicator table.
-
-End of input: the watermark never passes the newest bars, so a finished feed is
-closed by :func:`close_feed`, which writes one marker row per symbol (just after its
-newest bar) into a folder the job owns; on the next run each symbol flushes
-everything it holds.  Markers never appear in the output.
+Each micro-batch merges its bars into a bar table, finds the days whose indicators can
+have changed, and runs the batch indicator operator over those days and the few before
+them.  A bar influences itself and the next seven bars of its symbol, so a bar that
+arrives late only has its own neighbourhood computed again.  No bar is dropped, and the
+result is the same however the messages are spread over files and batches.
 """
 
 from __future__ import annotations
 
-import json
-import math
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tickframe.operators.joins import broadcast_if_small
-from tickframe.operators.models import complete_rows, prediction
+from tickframe.operators.indicators import DEFAULT_WINDOW, indicator_frame
+from tickframe.operators.models import prediction
 from tickframe.schema import FEATURES, INDICATORS, LABEL, PRICES
-from tickframe.session import ship_package
 from tickframe.sources.messages import parsed
-from tickframe.streaming.common import exists, run_to_end
+from tickframe.streaming.common import exists, merge_into, run_to_end
 
-WINDOW = 7
-
-INPUT = T.StructType(
-    [
-        T.StructField("symbol", T.StringType()),
-        T.StructField("ts", T.TimestampType()),
-        *[T.StructField(c, T.DoubleType()) for c in PRICES],
-        T.StructField("is_marker", T.BooleanType()),
-    ]
-)
+SYMBOL_BUCKETS = 16
 
 OUTPUT = T.StructType(
-    [
-        T.StructField("symbol", T.StringType()),
-        T.StructField("ts", T.TimestampType()),
-        *[T.StructField(c, T.DoubleType()) for c in PRICES],
-        *[T.StructField(c, T.DoubleType()) for c in INDICATORS],
-    ]
+    [T.StructField("symbol", T.StringType()), T.StructField("ts", T.TimestampType())]
+    + [T.StructField(c, T.DoubleType()) for c in [*PRICES, *INDICATORS, "prediction"]]
 )
 
-STATE = T.StructType([T.StructField("recent", T.StringType()), T.StructField("pending", T.StringType())])
-
-
-def _num(v):
-    if v is None:
-        return None
-    v = float(v)
-    return None if math.isnan(v) else v
-
-
-def _mean(values):
-    vals = [v for v in values if v is not None]
-    return sum(vals) / len(vals) if vals else None
-
-
-def next_indicators(history: list[dict], bar: dict, window: int = WINDOW) -> dict:
-    """Indicators of ``bar`` given the bars before it (oldest first, at least ``window`` of them if any)."""
-    prev = history[-1] if history else None
-    pc = prev["close"] if prev else None
-    pv = prev["volume"] if prev else None
-    close, volume, high, low = bar["close"], bar["volume"], bar["high"], bar["low"]
-    frame = (history + [bar])[-window:]
-    chain = (history + [bar])[-(window + 1) :]
-    changes = []
-    for i in range(len(chain) - len(frame), len(chain)):
-        before = chain[i - 1]["close"] if i > 0 else None
-        d = chain[i]["close"] - before if chain[i]["close"] is not None and before is not None else None
-        changes.append(0.0 if d is None else d)
-    gain = sum(max(d, 0.0) for d in changes) / len(changes)
-    loss = sum(max(-d, 0.0) for d in changes) / len(changes)
-    ratio = close / pc if close is not None and pc not in (None, 0.0) else None
-    ranges = [x for x in [
-        high - low if high is not None and low is not None else None,
-        abs(high - pc) if high is not None and pc is not None else None,
-        abs(low - pc) if low is not None and pc is not None else None,
-    ] if x is not None]
-    return {
-        "price_change": close - pc if close is not None and pc is not None else None,
-        "daily_return": (close - pc) / pc if close is not None and pc not in (None, 0.0) else None,
-        "log_return": math.log(ratio) if ratio is not None and ratio > 0 else None,
-        "vma": _mean([b["volume"] for b in frame]),
-        "vol_change": (volume - pv) / pv if volume is not None and pv not in (None, 0.0) else None,
-        "tr": max(ranges) if ranges else None,
-        "sma": _mean([b["close"] for b in frame]),
-        "rsi": 100.0 - 100.0 / (1.0 + gain / loss) if loss != 0 else None,
-    }
-
-
-def _step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    symbol = key[0]
-    recent, pending = ([], [])
-    if state.exists:
-        saved = state.get
-        recent, pending = json.loads(saved[0]), json.loads(saved[1])
-    flush = False
-    for pdf in batches:
-        for row in pdf.to_dict("records"):
-            if row["is_marker"]:
-                flush = True
-                continue
-            micros = int(pd.Timestamp(row["ts"]).value // 1000)
-            pending.append({"t": micros, **{c: _num(row[c]) for c in PRICES}})
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    pending.sort(key=lambda b: b["t"])
-    last = recent[-1]["t"] if recent else None
-    out, held = [], []
-    for bar in pending:
-        if last is not None and bar["t"] <= last:
-            continue
-        if flush or bar["t"] <= watermark_us:
-            ind = next_indicators(recent, bar)
-            out.append({"symbol": symbol, "ts": pd.Timestamp(bar["t"], unit="us"), **{c: bar[c] for c in PRICES}, **ind})
-            recent = (recent + [bar])[-(WINDOW + 1) :]
-            last = bar["t"]
-        else:
-            held.append(bar)
-    state.update((json.dumps(recent), json.dumps(held)))
-    if held:
-        state.setTimeoutTimestamp(held[0]["t"] // 1000 + 1)
-    if out:
-        yield pd.DataFrame(out, columns=OUTPUT.fieldNames())
-
-
-def good_bars(messages: DataFrame) -> DataFrame:
-    """Good bars of a message stream in the stateful operator's input shape."""
-    p = parsed(messages).where(F.col("status") == "good")
-    return p.select("symbol", "ts", *PRICES, F.lit(False).alias("is_marker"))
-
-
-def indicator_stream(bars: DataFrame, allowance: str = "7 days") -> DataFrame:
-    """Emit each bar once, in time order per symbol, with its indicators."""
-    ship_package(bars.sparkSession)
-    return (
-        bars.withWatermark("ts", allowance)
-        .dropDuplicatesWithinWatermark(["symbol", "ts", "is_marker"])
-        .groupBy("symbol")
-        .applyInPandasWithState(_step, OUTPUT, STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    )
-
 
-def marker_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """End-of-input markers written by :func:`close_feed` (an empty stream until then)."""
-    spark.createDataFrame([], INPUT).write.mode("append").parquet(folder)
-    return spark.readStream.schema(INPUT).parquet(folder)
+class IndicatorTables:
+    """Locations of everything the indicator stream maintains, under one root folder."""
 
+    def __init__(self, root: str):
+        self.bars = f"{root}/bars"
+        self.days = f"{root}/days"
+        self.indicators = f"{root}/indicators"
+        self.staging = f"{root}/staging"
+        self.checkpoint = f"{root}/checkpoint"
 
-def close_feed(spark: SparkSession, bars: DataFrame, folder: str) -> None:
-    """Write one end-of-input marker per symbol, one microsecond after its newest bar."""
-    newest = bars.groupBy("symbol").agg(F.max("ts").alias("ts"))
-    markers = newest.select(
-        "symbol",
-        (F.col("ts") + F.expr("INTERVAL 1 MICROSECOND")).alias("ts"),
-        *[F.lit(None).cast("double").alias(c) for c in PRICES],
-        F.lit(True).alias("is_marker"),
-    )
-    markers.write.mode("append").parquet(folder)
 
+def days_to_refresh(days: DataFrame, changed: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
+    """Days to read per symbol, with ``stale`` for those whose indicators can have changed.
 
-def run_indicators(stream: DataFrame, sink: str, checkpoint: str, models: DataFrame | None = None) -> None:
-    """Run the indicator stream to the end of the available input into a Parquet sink.
-
-    With ``models`` (a static model table), each emitted bar is also scored by a
-    stream-static join and written with its ``prediction``.
+    ``days`` lists every (symbol, day) with a bar, ``changed`` those with new bars.  Each listed
+    day has a bar at least, so ``window`` days cover ``window`` bars on either side.
+    """
+    series = Window.partitionBy("symbol").orderBy("day")
+    marked = days.join(changed.select("symbol").distinct(), "symbol", "left_semi").join(
+        changed.withColumn("_new", F.lit(True)), ["symbol", "day"], "left"
+    )
+    stale = F.coalesce(F.max("_new").over(series.rowsBetween(-window, 0)), F.lit(False))
+    marked = marked.select("symbol", "day", stale.alias("stale"))
+    return marked.withColumn("_read", F.max("stale").over(series.rowsBetween(0, window))).where("_read").drop("_read")
+
+
+def with_prediction(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Rows with the ``prediction`` of their symbol's model; null without a model, or with a missing feature or label."""
+    model = models.select("symbol", "means", "stddevs", "coefficients", "intercept")
+    complete = F.lit(True)
+    for c in [*FEATURES, LABEL]:
+        complete = complete & F.col(c).isNotNull()
+    scored = rows.join(model, "symbol", "left").withColumn("prediction", F.when(complete, prediction(FEATURES)))
+    return scored.select(*rows.columns, "prediction")
+
+
+def refresh(spark: SparkSession, tables: IndicatorTables, messages: DataFrame, batch_id: int, models: DataFrame | None = None) -> None:
+    """Bring the indicators up to date with one micro-batch of messages; safe to replay for the same batch id."""
+    tag = f"batch={batch_id}"
+    good = parsed(messages).where("status = 'good'").select("symbol", "ts", *PRICES, "msg_partition", "msg_offset")
+    good = good.withColumn("day", F.to_date("ts")).persist()
+    try:
+        bars = merge_into(
+            spark,
+            tables.bars,
+            good,
+            partition="day",
+            keys=["symbol", "ts"],
+            order=["msg_partition", "msg_offset"],
+            staging=f"{tables.staging}/bars/{tag}",
+        )
+        changed = good.select("symbol", "day").distinct()
+        days = merge_into(
+            spark,
+            tables.days,
+            changed.withColumn("bucket", F.pmod(F.xxhash64("symbol"), F.lit(SYMBOL_BUCKETS))),
+            partition="bucket",
+            keys=["symbol", "day"],
+            order=["bucket"],
+            staging=f"{tables.staging}/days/{tag}",
+        )
+        rows = bars.join(days_to_refresh(days, changed), ["symbol", "day"])
+        fresh = indicator_frame(rows, keys=["symbol"], extra=["day", "stale"]).where("stale")
+        fresh = fresh.select("symbol", "ts", *PRICES, *INDICATORS, "day", F.lit(-batch_id).alias("age"))
+        if models is not None:
+            fresh = with_prediction(fresh, models)
+        merge_into(
+            spark,
+            tables.indicators,
+            fresh,
+            partition="day",
+            keys=["symbol", "ts"],
+            order=["age"],
+            staging=f"{tables.staging}/indicators/{tag}",
+        )
+    finally:
+        good.unpersist()
+
+
+def run_indicators(spark: SparkSession, messages: DataFrame, tables: IndicatorTables, models: DataFrame | None = None) -> None:
+    """Process every message available now, with a checkpoint.
+
+    With ``models`` (one row per symbol, loaded once), each bar also gets its ``prediction``.
     """
-    out = stream
     if models is not None:
-        out = score_stream(stream, models)
-    query = out.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint).trigger(
-        availableNow=True
-    ).start()
-    run_to_end(query)
+        models = models.persist()
+    query = (
+        messages.writeStream.foreachBatch(lambda df, batch_id: refresh(spark, tables, df, batch_id, models))
+        .option("checkpointLocation", tables.checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    try:
+        run_to_end(query)
+    finally:
+        if models is not None:
+            models.unpersist()
 
 
-def score_stream(indicators: DataFrame, models: DataFrame) -> DataFrame:
-    """Score streamed bars with their symbol's model (loaded once, joined as a static table).
+def _read(spark: SparkSession, tables: IndicatorTables) -> DataFrame:
+    if not exists(spark, tables.indicators):
+        return spark.createDataFrame([], OUTPUT)
+    return spark.read.schema(OUTPUT).parquet(tables.indicators)
 
-    Bars whose symbol has no model, or with a missing feature, give no row.
-    """
-    model = broadcast_if_small(models.select("symbol", "means", "stddevs", "coefficients", "intercept"))
-    rows = complete_rows(indicators, FEATURES, LABEL).join(model, "symbol")
-    return rows.select("symbol", "ts", "close", prediction(FEATURES).alias("prediction"))
+
+def read_indicators(spark: SparkSession, tables: IndicatorTables) -> DataFrame:
+    return _read(spark, tables).select("symbol", "ts", "close", *INDICATORS)
 
 
-def read_sink(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
-    if not exists(spark, sink):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(sink).select(*schema.fieldNames())
+def read_scores(spark: SparkSession, tables: IndicatorTables) -> DataFrame:
+    return _read(spark, tables).where("prediction IS NOT NULL").select("symbol", "ts", "close", "prediction")
