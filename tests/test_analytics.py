@@ -86,3 +86,4 @@ def test_correlation_blocks_do_not_change_results(spark):
         assert a[:3] == b[:3]
         assert (a[3] is None and b[3] is None) or abs(a[3] - b[3]) < 1e-9
     assert all(r[3] is None for r in one if "D" in r[:2])
+    assert all(r[2] == (40 if "E" in r[:2] else 80) for r in one)

@@ -122,9 +122,14 @@ def _unchunked(bars: DataFrame, keys: list[str], window: int, extra: list[str],
     return base.select(*selected).withColumn("is_weekday", is_weekday(F.col("ts")))
 
 
+def historic_length(n: Column, share: float = 0.9) -> Column:
+    """Bars in the historic segment of a series of ``n`` bars: floor(share * n)."""
+    return F.floor(n * F.lit(share))
+
+
 def segment_of(idx: Column, n: Column, share: float = 0.9) -> Column:
     """``historic`` for the first floor(share * n) bars of a series, else ``realtime``."""
-    return F.when(idx < F.floor(n * F.lit(share)), F.lit("historic")).otherwise(F.lit("realtime"))
+    return F.when(idx < historic_length(n, share), F.lit("historic")).otherwise(F.lit("realtime"))
 
 
 def indicator_table(bars: DataFrame, **kwargs) -> DataFrame:

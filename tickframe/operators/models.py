@@ -29,13 +29,17 @@ TRAIN_SHARE = 0.7
 MIN_ROWS = 30
 
 
-def complete_rows(rows: DataFrame, features: list[str] | None = None, label: str = LABEL) -> DataFrame:
-    """Rows whose label and every feature are present (nulls; NaN was read as null)."""
-    features = features or FEATURES
+def is_complete(features: list[str] | None = None, label: str = LABEL) -> Column:
+    """Whether the label and every feature are present (nulls; NaN was read as null)."""
     cond = F.col(label).isNotNull()
-    for f in features:
+    for f in features or FEATURES:
         cond = cond & F.col(f).isNotNull()
-    return rows.where(cond)
+    return cond
+
+
+def complete_rows(rows: DataFrame, features: list[str] | None = None, label: str = LABEL) -> DataFrame:
+    """Rows whose label and every feature are present."""
+    return rows.where(is_complete(features, label))
 
 
 def gate(rows: DataFrame, keys: list[str], min_rows: int = MIN_ROWS) -> DataFrame:

@@ -45,7 +45,7 @@ FROM latest WHERE rsi >= 70 OR rsi <= 30"""
 
 def top_movers(spark: SparkSession, root: str) -> DataFrame:
     """Per trading day, the ten daily series with the largest simple return."""
-    return ops.top_movers(segments(spark, root))
+    return ops.top_movers(segments(spark, root, "D1"))
 
 
 TOP_MOVERS_SQL = (
@@ -97,7 +97,7 @@ FROM months m LEFT JOIN months p ON p.symbol = m.symbol AND p.month = m.month -
 
 def annual_volatility(spark: SparkSession, root: str) -> DataFrame:
     """Per daily series and year: annualised volatility of daily log returns."""
-    return ops.annual_volatility(segments(spark, root))
+    return ops.annual_volatility(segments(spark, root, "D1"))
 
 
 ANNUAL_VOLATILITY_SQL = (
@@ -135,7 +135,7 @@ FROM trough t"""
 
 def approx_return_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Per daily series: approximate 1/5/50/95/99th percentiles of daily returns."""
-    return ops.return_quantiles(segments(spark, root))
+    return ops.return_quantiles(segments(spark, root, "D1"))
 
 
 def approx_symbols_per_day(spark: SparkSession, root: str) -> DataFrame:
@@ -145,7 +145,7 @@ def approx_symbols_per_day(spark: SparkSession, root: str) -> DataFrame:
 
 def return_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of daily log returns for every pair of daily symbols over common days."""
-    rows = segments(spark, root).where((F.col("timeframe") == "D1") & F.col("log_return").isNotNull())
+    rows = segments(spark, root, "D1").where(F.col("log_return").isNotNull())
     returns = rows.select("symbol", F.to_date("ts").alias("day"), F.col("log_return").alias("ret"))
     return pairwise_correlation(returns)
 

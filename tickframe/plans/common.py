@@ -20,15 +20,18 @@ def bars(spark: SparkSession, root: str) -> DataFrame:
     return dedup_bars(landed_bars(read_table(spark, root, "price_bars")))
 
 
-def staged_bars(spark: SparkSession, root: str) -> DataFrame:
-    """De-duplicated bars written once to the shared work folder and read back.
+def staged_bars(spark: SparkSession, root: str, timeframe: str | None = None) -> DataFrame:
+    """De-duplicated bars, of one timeframe if given, written once to the shared work folder and read back.
 
     The indicator plans read the clean bars several times (per-series summary, chunk
     tails, chunk counts, the main window pass); staging them means the de-duplication
     shuffle runs once and each pass reads only the Parquet columns it needs.
     """
     location = work_location(spark, "clean-bars")
-    bars(spark, root).write.mode("overwrite").parquet(location)
+    wanted = bars(spark, root)
+    if timeframe is not None:
+        wanted = wanted.where(F.col("timeframe") == timeframe)
+    wanted.write.mode("overwrite").parquet(location)
     return spark.read.schema(BAR).parquet(location)
 
 
@@ -49,9 +52,9 @@ def daily_series(spark: SparkSession, root: str) -> DataFrame:
     return daily_bars(landed_bars(read_table(spark, root, "price_bars")))
 
 
-def segments(spark: SparkSession, root: str) -> DataFrame:
-    """The segmented indicator table of ``<root>/price_bars``, computed in the same plan."""
-    return indicator_segments(staged_bars(spark, root))
+def segments(spark: SparkSession, root: str, timeframe: str | None = None) -> DataFrame:
+    """The segmented indicator table of ``<root>/price_bars``, of one timeframe if given."""
+    return indicator_segments(staged_bars(spark, root, timeframe))
 
 
 def historic(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.functions import bar_json, symbol_from_file_name
-from tickframe.operators.indicators import indicator_frame, segment_of
+from tickframe.functions import is_weekday as weekday_flag
+from tickframe.operators.indicators import historic_length, indicator_frame, segment_of
 from tickframe.plans.common import BARS_SQL, INDICATORS_SQL, bars, segments, staged_bars
 from tickframe.schema import INDICATORS, PRICES
 from tickframe.sources.tables import read_table
@@ -69,7 +70,7 @@ def average_gain_loss(spark: SparkSession, root: str) -> DataFrame:
 
 def is_weekday(spark: SparkSession, root: str) -> DataFrame:
     """Per bar: whether its UTC day is Monday to Friday."""
-    return _frame(spark, root).select(*KEY, "is_weekday")
+    return bars(spark, root).select(*KEY, weekday_flag(F.col("ts")).alias("is_weekday"))
 
 
 def _sql_one(*cols: str) -> str:
@@ -106,13 +107,11 @@ CHRONOLOGICAL_SPLIT_SQL = _sql_one("segment")
 
 
 def row_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Bars per series and chronological segment."""
-    return (
-        _frame(spark, root, with_index=True)
-        .select("symbol", "timeframe", segment_of(F.col("idx"), F.col("n")).alias("segment"))
-        .groupBy("symbol", "timeframe", "segment")
-        .agg(F.count(F.lit(1)).alias("n_bars"))
-    )
+    """Bars per series and chronological segment, from the length of each series alone."""
+    series = bars(spark, root).groupBy("symbol", "timeframe").agg(F.count(F.lit(1)).alias("n"))
+    historic = historic_length(F.col("n"))
+    counts = F.create_map(F.lit("historic"), historic, F.lit("realtime"), F.col("n") - historic)
+    return series.select("symbol", "timeframe", F.explode(counts).alias("segment", "n_bars")).where("n_bars > 0")
 
 
 ROW_COUNTS_SQL = INDICATORS_SQL + "\nSELECT symbol, timeframe, segment, count(*) AS n_bars FROM ind GROUP BY ALL"

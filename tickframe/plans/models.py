@@ -49,10 +49,8 @@ DROP_INCOMPLETE_FEATURES_SQL = _COMPLETE_SQL + "\nSELECT symbol, timeframe, ts,
 
 def min_history_gate(spark: SparkSession, root: str) -> DataFrame:
     """Per series with historic rows: complete rows and whether there are enough (30) to train."""
-    series = historic(spark, root).select(*SERIES_KEYS).distinct()
-    counts = ops.gate(_complete(spark, root), SERIES_KEYS).drop("trained")
-    out = series.join(counts, SERIES_KEYS, "left").withColumn("n_complete", F.coalesce("n_complete", F.lit(0)).cast("long"))
-    return out.withColumn("trained", F.col("n_complete") >= ops.MIN_ROWS)
+    counts = historic(spark, root).groupBy(*SERIES_KEYS).agg(F.count_if(ops.is_complete()).alias("n_complete"))
+    return counts.withColumn("trained", F.col("n_complete") >= ops.MIN_ROWS)
 
 
 MIN_HISTORY_GATE_SQL = (

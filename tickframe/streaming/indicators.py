@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickframe.operators.indicators import DEFAULT_WINDOW, indicator_frame
-from tickframe.operators.models import prediction
-from tickframe.schema import FEATURES, INDICATORS, LABEL, PRICES
+from tickframe.operators.models import is_complete, prediction
+from tickframe.schema import INDICATORS, PRICES
 from tickframe.sources.messages import parsed
 from tickframe.streaming.common import exists, merge_into, run_to_end
 
@@ -56,10 +56,7 @@ def days_to_refresh(days: DataFrame, changed: DataFrame, window: int = DEFAULT_W
 def with_prediction(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Rows with the ``prediction`` of their symbol's model; null without a model, or with a missing feature or label."""
     model = models.select("symbol", "means", "stddevs", "coefficients", "intercept")
-    complete = F.lit(True)
-    for c in [*FEATURES, LABEL]:
-        complete = complete & F.col(c).isNotNull()
-    scored = rows.join(model, "symbol", "left").withColumn("prediction", F.when(complete, prediction(FEATURES)))
+    scored = rows.join(model, "symbol", "left").withColumn("prediction", F.when(is_complete(), prediction()))
     return scored.select(*rows.columns, "prediction")
 
 
