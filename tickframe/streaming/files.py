@@ -24,14 +24,9 @@ from tickframe.streaming.common import exists, run_to_end
 MESSAGE = T.StructType([T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType())])
 
 
-def csv_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 10) -> DataFrame:
-    """Lines of landed files as a stream: ``file_name``, the file split they belong to
-    (``_block``, its byte offset) and the line text.
-
-    The text source splits large files across tasks; line numbers are assigned per
-    micro-batch from the splits (see :func:`number_lines`).
-    """
-    raw = spark.readStream.format("text").option("maxFilesPerTrigger", max_files_per_trigger).load(folder)
+def landed_lines(raw: DataFrame) -> DataFrame:
+    """Rows of the text source as lines of landed files: ``file_name``, the file split they
+    belong to (``_block``, its byte offset) and the line text."""
     name = F.url_decode(F.regexp_replace(F.substring_index(F.col("_metadata.file_path"), "/", -1), r"\+", "%2B"))
     return raw.select(
         name.alias("file_name"),
@@ -40,6 +35,15 @@ def csv_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: i
     )
 
 
+def csv_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 10) -> DataFrame:
+    """Lines of landed files as a stream.
+
+    The text source splits large files across tasks; line numbers are assigned per
+    micro-batch from the splits (see :func:`number_lines`).
+    """
+    return landed_lines(spark.readStream.format("text").option("maxFilesPerTrigger", max_files_per_trigger).load(folder))
+
+
 def number_lines(spark: SparkSession, lines: DataFrame, staging: str) -> DataFrame:
     """1-based line numbers for the lines of one micro-batch.
 
