@@ -9,15 +9,19 @@ words up to a fixed number; a rarer word is encoded at its own position.
 from __future__ import annotations
 
 import json
+from array import array
 from collections import Counter
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from tickframe.llm.rows import add_columns, sha256_hex, tokenizer_path, written
+from tickframe.llm.token_counts import byte_letters
 from tickframe.session import ship_package
 
 #: Words of the broadcast table, about 15 MB in a Python worker.
@@ -25,8 +29,8 @@ TABLE_WORDS = 100_000
 #: Distinct words that a task of the counting job holds before it passes them on.
 PENDING_WORDS = 300_000
 
-#: How the vocabulary's texts are split into words (the published pattern of the vocabulary).
-WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: How the vocabulary's texts are split into words: its published pattern, with the most frequent kind of word first.
+WORDS = r"\p{L}+|'s|'t|'re|'ve|'m|'ll|'d|\p{N}|[^\s\p{L}\p{N}]+"
 
 
 class WordSplitter:
@@ -40,6 +44,7 @@ class WordSplitter:
         self.special = {token["content"]: token["id"] for token in json.loads(vocabulary)["added_tokens"]}
         self.between = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
         self.words_in = regex.compile(WORDS).findall
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
 
     def _normal(self, text: str) -> str:
         try:
@@ -59,7 +64,7 @@ class WordSplitter:
         """The ids of one word."""
         if word in self.special:
             return [self.special[word]]
-        (letters, _), *_ = self.encoder.pre_tokenizer.pre_tokenize_str(word)
+        letters = word.encode().decode("latin-1").translate(self.letters)
         return [token.id for token in self.encoder.model.tokenize(letters)]
 
 
@@ -89,6 +94,33 @@ def most_frequent(words: DataFrame, size: int) -> DataFrame:
     return words.where(F.col("n") >= least) if least is not None else words.limit(0)
 
 
+class PackedIds(dict):
+    """The ids of each word as 32-bit numbers in a row; a word outside the table is encoded when asked for."""
+
+    def __init__(self, table: dict[str, bytes], splitter: WordSplitter):
+        super().__init__(table)
+        self.splitter = splitter
+
+    def __missing__(self, word: str) -> bytes:
+        return array("i", self.splitter.encode(word)).tobytes()
+
+    def of_texts(self, texts: list[str | None]) -> pa.ListArray:
+        """The ids of whole texts, which are at least one."""
+        rows = [b"".join(map(self.__getitem__, self.splitter.split(text))) if text else b"" for text in texts]
+        ends = np.cumsum([0, *map(len, rows)]) // 4
+        ids = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(rows))])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
+
+
+def join_pieces(rows: pa.ListArray, pieces: pa.StringArray) -> pa.StringArray:
+    """For each list of ids their pieces, a space apart; ids without a piece add nothing."""
+    ids = rows.flatten().fill_null(-1).to_numpy()
+    known = (ids >= 0) & (ids < len(pieces))
+    ends = np.cumsum([0, *rows.value_lengths().fill_null(0).to_pylist()])
+    ends = np.concatenate([[0], np.cumsum(known)])[ends]
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces.take(pa.array(ids[known]))), " ")
+
+
 def encode_texts(docs: DataFrame, text: str = "text", tokenizer: str | None = None, table_words: int = TABLE_WORDS) -> DataFrame:
     """``docs`` with ``token_ids``, the ids of each whole text, without added special tokens.
 
@@ -107,17 +139,11 @@ def encode_texts(docs: DataFrame, text: str = "text", tokenizer: str | None = No
     ids = StructType([StructField("token_ids", ArrayType(IntegerType()))])
     frequent = most_frequent(distinct_words(docs, text, vocabulary), table_words)
     encoded = add_columns(frequent, [F.col("word")], ids, start_words)
-    table = spark.sparkContext.broadcast({row["word"]: row["token_ids"] for row in encoded.toLocalIterator()})
+    table = spark.sparkContext.broadcast({row["word"]: array("i", row["token_ids"]).tobytes() for row in encoded.toLocalIterator()})
 
     def start_texts():
-        splitter, known = WordSplitter(vocabulary.value), table.value
-        flat = chain.from_iterable
-
-        def encode(texts):
-            encode_word = splitter.encode
-            return [[list(flat(known.get(word) or encode_word(word) for word in splitter.split(text or ""))) for text in texts.to_pylist()]]
-
-        return encode
+        known = PackedIds(table.value, WordSplitter(vocabulary.value))
+        return lambda texts: [known.of_texts(texts.to_pylist())]
 
     return add_columns(docs, [F.col(text)], ids, start_texts)
 
@@ -132,19 +158,23 @@ def decode_ids(docs: DataFrame, ids: str = "token_ids", tokenizer: str | None =
         spec = json.load(file)
     pieces = {number: piece for piece, number in spec["model"]["vocab"].items()}
     pieces |= {token["id"]: token["content"] for token in spec["added_tokens"]}
-    vocabulary = docs.sparkSession.sparkContext.broadcast(pieces)
+    vocabulary = docs.sparkSession.sparkContext.broadcast([pieces[number] for number in range(len(pieces))])
 
     def start():
-        piece = vocabulary.value.get
-        return lambda rows: [[" ".join(filter(None, map(piece, row or ()))) for row in rows.to_pylist()]]
+        table = pa.array(vocabulary.value)
+        return lambda rows: [join_pieces(rows, table)]
 
     return add_columns(docs, [F.col(ids)], StructType([StructField("decoded", StringType())]), start)
 
 
 def document_word_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: number and digest of its ids, and digest of the text decoded from them."""
+    """Per document: number and digest of its ids, and digest of the text decoded from them.
+
+    The ids become a table before they are decoded, so that no task needs a Python worker for each way.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    return decode_ids(encode_texts(docs).select("doc_id", "token_ids")).select(
+    encoded = written(encode_texts(docs).select("doc_id", "token_ids"), "token-ids")
+    return decode_ids(encoded).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         sha256_hex(F.array_join(F.col("token_ids").cast("array<string>"), " ")).alias("ids_sha256"),
