@@ -58,6 +58,7 @@ class WordTransducer:
             for byte in token:
                 node = self.children.setdefault((node, byte), len(self.children) + 1)
             self.token_at[node] = token
+        self.inner = {node for node, _ in self.children}
         self.spines: dict[tuple[bytes, int], list[tuple[bytes, float]]] = {}
         self.forget()
 
@@ -118,7 +119,8 @@ class WordTransducer:
             node = self.children.get((node, byte))
             if node is None:
                 continue
-            alive.append((node, last, behind))
+            if node in self.inner:  # no longer token begins with the others, and fewer states differ without them
+                alive.append((node, last, behind))
             token = self.token_at.get(node)
             if found is None and token is not None and (not last or self.stay_apart(last, token)):
                 found = token, behind + 1
