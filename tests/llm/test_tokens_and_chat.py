@@ -39,6 +39,13 @@ def test_counts_and_ids_of_odd_rows(spark):
         assert row["decoded"] == words.decode(ids, skip_special_tokens=False)
 
 
+def test_ids_without_a_piece_add_nothing(spark):
+    rows = [(1, [320, None, 99_999, -1, 2368]), (2, None), (3, []), (4, [None])]
+    decoded = decode_ids(spark.createDataFrame(rows, "doc_id long, token_ids array<int>"))
+    words = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
+    assert {row["doc_id"]: row["decoded"] for row in decoded.collect()} == {1: words.decode([320, 2368]), 2: "", 3: "", 4: ""}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert count_tokens(docs).count() == encode_texts(docs).count() == 0
