@@ -92,3 +92,13 @@ def test_classifier_rejects_junk_and_keeps_clean_text_it_has_not_seen(spark):
     assert not any(accepted[i] for i in range(200, 240))
     assert all(r["accepted"] for r in classify_quality(docs, labels.limit(0)).collect())
     assert classify_quality(docs.limit(0), labels).count() == 0
+
+
+def test_classifier_rejects_ordinary_words_repeated_over_and_over(spark):
+    draw = random.Random(4)
+    rows = [(i, made_up_text(draw, 150), "en") for i in range(120)]
+    rows += [(i, " ".join(f"w{draw.randrange(300)} " * 20 for _ in range(6)), "en") for i in range(200, 220)]  # made up for the test
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(60)], "doc_id long, quality int, toxic int")
+    accepted = {r["doc_id"]: r["accepted"] for r in classify_quality(docs, labels).collect()}
+    assert accepted == {i: i < 200 for i, _, _ in rows}

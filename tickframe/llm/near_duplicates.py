@@ -89,14 +89,15 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose id is in ``ids``.
 
     A bitmap of hashed ids, of at most 4 MB, drops most other rows before their texts are
-    shuffled.  With very many ids it drops fewer, but never a wrong one.
+    shuffled.  With very many ids it drops fewer, but never a wrong one.  The ids are joined
+    as an inner join, since Spark would move a semi-join before the bitmap's.
     """
     place = F.pmod(F.xxhash64("id"), F.lit(2**25))
     bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
     bitmaps = ids.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("bits"))
     placed = docs.withColumns({"bucket": bucket, "bit": bit}).join(F.broadcast(bitmaps), "bucket")
     is_set = F.expr("shiftright(cast(conv(hex(substring(bits, cast(bit div 8 as int) + 1, 1)), 16, 10) as int), cast(bit % 8 as int)) & 1 = 1")
-    return placed.where(is_set).select(docs.columns).join(ids, "id", "left_semi")
+    return placed.where(is_set).select(docs.columns).join(ids.distinct(), "id").select(docs.columns)
 
 
 def _shared_shingles(docs: DataFrame, size: int) -> DataFrame:

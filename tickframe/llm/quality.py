@@ -1,170 +1,154 @@
-"""Quality classifier: perplexity under an n-gram model of trusted text.
-
-The model is an interpolated modified Kneser-Ney model of character n-grams.  Characters
-fall into 32 classes (letters, and one class each for capitals, digits, punctuation
-and so on), so a language has at most 32 ** 4 different n-grams, however much text there is.
-That bound lets every worker hold the finished model.
-
-1. Trusted documents are counted on the executors.  Each task passes on one row per n-gram.
-2. The count tables of all orders, sharded by language and history, are joined with what
-   follows each history and with the orders' discounts, which gives the probabilities.
-3. Every document gets its perplexity, and the trusted ones' quantile in each language is
-   the highest that passes.
+"""Quality classifier: perplexity under an n-gram model of trusted text, and repetition.
+
+The model counts the words and word pairs of all trusted documents, in each language.  Neither
+the counts nor the documents' n-grams have to fit one machine:
+
+1. Trusted documents are counted on the executors, into tables sharded by n-gram.
+2. Each document's distinct n-grams are dealt to the same shards, where they meet their counts.
+   What a trusted document has added to the counts itself is taken off again, so that it is
+   judged like a text that the model has not seen.
+3. A document's perplexity is high if its words are strange.  Ordinary words repeated over and
+   over are not, but few of their word pairs are distinct.  The trusted documents' quantiles in
+   each language say how high the one and how low the other may be.
 """
 
 from __future__ import annotations
 
-import unicodedata
-from collections import defaultdict
-from functools import cache
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from tickframe.llm.rows import add_columns, written
+from tickframe.llm.near_duplicates import _only
+from tickframe.llm.rows import _pieces, other_columns, written
 from tickframe.session import ship_package
 
-ORDER, CLASSES = 4, 32
-#: The model is fitted on at most so many trusted documents, those with the smallest hashes of their ids.
-SAMPLE_DOCUMENTS = 50_000
-#: At most so many languages, with at least so many sampled documents, have a model of their own (4 MB each);
-#: all others share one that has learned from every language.
-LANGUAGES, LANGUAGE_DOCUMENTS = 30, 20
-#: Characters that a task gathers before it counts them.
-PENDING_CHARS = 1_000_000
-#: A document passes up to this quantile of the trusted documents' perplexity, times the margin.
+#: A language with fewer trusted documents shares a model, learned from every language, with others like it.
+LANGUAGE_DOCUMENTS = 20
+#: What an n-gram that the model has not seen counts as.
+UNSEEN = 0.05
+#: A document passes up to this quantile of the trusted documents' perplexity, times the margin, and
+#: down to the opposite quantile of their share of distinct word pairs, divided by it.
 QUANTILE, MARGIN = 0.995, 1.25
-#: Characters of average text that each document starts with, so that a few odd words don't decide.
-PRIOR_CHARS = 100
+#: Words of average text that each document starts with, so that a few odd words don't decide.
+PRIOR_WORDS = 20
+#: Trusted characters that a shard counts, and characters of documents that it meets at a time.
+SHARD_CHARS, MEETING_CHARS, LEAST_SHARDS = 16_000_000, 9_000_000, 16
 ANY = ""
 
-_SCORE = StructType([StructField("n_characters", LongType()), StructField("surprise", DoubleType())])
-
-
-@cache
-def class_table() -> np.ndarray:
-    """The class of each character up to U+FFFF."""
-    table = np.empty(65_536, np.uint8)
-    for code in range(len(table)):
-        char, kind = chr(code), unicodedata.category(chr(code))
-        if char.isspace():
-            table[code] = 0
-        elif kind == "Lu":
-            table[code] = 27
-        elif kind[0] == "L":
-            table[code] = 1 + (code - ord("a")) % 26
-        elif kind[0] == "N":
-            table[code] = 28
-        elif char in ".,;:!?'\"()-":
-            table[code] = 29
-        else:
-            table[code] = 30 if kind[0] in "PS" else 31
-    return table
-
-
-def grams_of(text: str) -> np.ndarray:
-    """The n-gram that ends at each character, as a number in base 32; white space precedes the text."""
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    classes = np.zeros(len(codes) + ORDER - 1, np.int64)
-    classes[ORDER - 1 :] = class_table()[np.minimum(codes, 65_535)]
-    grams = classes[ORDER - 1 :].copy()
-    for back in range(1, ORDER):
-        grams += classes[ORDER - 1 - back : len(classes) - back] << (5 * back)
-    return grams
-
-
-def count_grams(docs: DataFrame) -> DataFrame:
-    """How often each n-gram occurs in each language and in all together: language, gram, n."""
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+
+
+def grams_of(text: str, language: str) -> np.ndarray:
+    """A number for each word and each pair of a word and the one before it; those of pairs are odd."""
+    words = text.encode("utf-8", "surrogatepass").split()
+    seed = np.uint64(xxhash.xxh3_64_intdigest(language.encode()))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) ^ seed
+    before = np.concatenate([[seed], hashes[:-1]]) if len(words) else hashes
+    pairs = (before * _MIX ^ hashes) * _MIX
+    pairs ^= pairs >> np.uint64(32)
+    return np.concatenate([hashes & ~np.uint64(1), pairs | np.uint64(1)])
 
-    def count(batches):
-        counts = defaultdict(lambda: np.zeros(CLASSES**ORDER, np.int64))
-        pending: dict[str, list[np.ndarray]] = defaultdict(list)
-        waiting = 0
-
-        def add() -> None:
-            for language, grams in pending.items():
-                counts[language] += np.bincount(np.concatenate(grams), minlength=CLASSES**ORDER)
-            pending.clear()
-
-        for batch in batches:
-            for language, text in zip(*(x.to_pylist() for x in batch.columns), strict=True):
-                pending[language].append(grams_of(text))
-                waiting += len(text)
-                if waiting > PENDING_CHARS:
-                    add()
-                    waiting = 0
-        add()
-        for language, found in counts.items():
-            grams = np.flatnonzero(found)
-            yield pa.RecordBatch.from_arrays([pa.array([language] * len(grams), pa.string()), pa.array(grams), pa.array(found[grams])], ["language", "gram", "n"])
-
-    counted = docs.select("language", "text").mapInArrow(count, "language string, gram long, n long")
-    both = counted.withColumn("language", F.explode(F.array_distinct(F.array("language", F.lit(ANY)))))
-    return both.groupBy("language", "gram").agg(F.sum("n").alias("n"))
-
-
-def smoothed_parts(counts: DataFrame) -> DataFrame:
-    """What interpolated modified Kneser-Ney smoothing needs, for every order.
-
-    Rows with ``part`` "direct" hold an n-gram's discounted share of its history, and
-    rows with "left" hold the weight that a history leaves to the next lower order.
-    """
-    lower = counts
-    orders = counts.withColumn("size", F.lit(ORDER))
-    for size in range(ORDER - 1, 0, -1):  # lower orders count the different characters before them
-        lower = lower.groupBy("language", (F.col("gram") % CLASSES**size).alias("gram")).agg(F.count("*").alias("n"))
-        orders = orders.unionByName(lower.withColumn("size", F.lit(size)))
-    orders = orders.withColumn("history", F.floor(F.col("gram") / CLASSES))
-
-    seen = [F.count_if(F.col("n") == i).cast("double").alias(f"n{i}") for i in (1, 2, 3, 4)]
-    share = F.col("n1") / F.greatest(F.col("n1") + 2 * F.col("n2"), F.lit(1.0))
-    discounts = orders.groupBy("language", "size").agg(*seen).select(
-        "language",
-        "size",
-        *[
-            F.greatest(F.least(i - (i + 1) * share * F.col(f"n{i + 1}") / F.greatest(F.col(f"n{i}"), F.lit(1.0)), F.lit(float(i))), F.lit(0.1)).alias(f"d{i}")
-            for i in (1, 2, 3)
-        ],
-    )
-    histories = orders.groupBy("language", "size", "history").agg(
-        F.sum("n").alias("total"), *[F.count_if(F.col("n") == i).alias(f"with{i}") for i in (1, 2)], F.count_if(F.col("n") > 2).alias("with3")
-    )
-    histories = histories.join(F.broadcast(discounts), ["language", "size"])  # at most four rows a language
-    left = sum(F.col(f"d{i}") * F.col(f"with{i}") for i in (1, 2, 3)) / F.col("total")
-    discount = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
-    direct = orders.join(histories, ["language", "size", "history"]).select(
-        "language", "size", F.lit("direct").alias("part"), "gram", ((F.col("n") - discount) / F.col("total")).alias("value")
-    )
-    return direct.unionByName(histories.select("language", "size", F.lit("left").alias("part"), F.col("history").alias("gram"), left.alias("value")))
 
+def packed(grams: np.ndarray) -> bytes:
+    """The lower 40 bits of each number, which tell the few million n-grams of a shard apart."""
+    return grams.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
 
-def surprise_table(parts: pa.Table) -> np.ndarray:
-    """Negative log probability of the last character of each n-gram of one language."""
-    size, gram, value = (parts[name].to_numpy() for name in ("size", "gram", "value"))
-    direct = parts["part"].to_numpy(zero_copy_only=False) == "direct"
-    chance = np.full(CLASSES, 1 / CLASSES)
-    for order in range(1, ORDER + 1):
-        own, left = np.zeros(CLASSES**order), np.ones(CLASSES ** (order - 1))
-        at = (size == order) & direct
-        own[gram[at]] = value[at]
-        at = (size == order) & ~direct
-        left[gram[at]] = value[at]
-        chance = own + np.repeat(left, CLASSES) * (chance if order == 1 else np.tile(chance, CLASSES))
-    return -np.log(chance).astype(np.float32)
 
+def unpacked(data: bytes) -> np.ndarray:
+    whole = np.zeros((len(data) // 5, 8), np.uint8)
+    whole[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
+    return whole.view("<u8").ravel()
 
-def fit_language_model(trusted: DataFrame) -> dict[str, np.ndarray]:
-    """The surprise table of each language in ``trusted`` (``language``, ``text``), and of all together."""
-    ship_package(trusted.sparkSession)
 
-    def table(key, parts):
-        return pa.table({"language": [key[0].as_py()], "surprise": [surprise_table(parts).tobytes()]})
+def _by_shard(grams: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The positions of the n-grams of each shard."""
+    shard = ((grams >> np.uint64(40)) % np.uint64(shards)).astype(np.int32)
+    order = np.argsort(shard, kind="stable")
+    bounds = np.searchsorted(shard[order], np.arange(shards + 1))
+    for i in range(shards):
+        if bounds[i] < bounds[i + 1]:
+            yield i, order[bounds[i] : bounds[i + 1]]
 
-    tables = smoothed_parts(written(count_grams(trusted), "gram-counts")).groupBy("language").applyInArrow(table, "language string, surprise binary")
-    return {row["language"]: np.frombuffer(row["surprise"], np.float32) for row in tables.toLocalIterator()}
+
+def count_grams(docs: DataFrame, shards: int) -> DataFrame:
+    """How often each n-gram occurs in ``docs`` (language, text): a row per shard, its n-grams sorted."""
+
+    def count(batches):
+        for batch in _pieces(batches):
+            found = [grams_of(text, language) for language, text in zip(*(x.to_pylist() for x in batch.columns), strict=True)]
+            grams, counts = np.unique(np.concatenate(found), return_counts=True)
+            rows = [(i, packed(grams[at]), counts[at].astype(np.uint32).tobytes()) for i, at in _by_shard(grams, shards)]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], ["shard", "grams", "counts"])
+
+    def add(table):
+        grams = unpacked(b"".join(table["grams"].to_pylist()))
+        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32).astype(np.int64)
+        order = np.argsort(grams)
+        grams = grams[order]
+        starts = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
+        sums = np.add.reduceat(counts[order], starts)
+        return pa.table({"shard": table["shard"][:1], "grams": [packed(grams[starts])], "counts": [sums.tobytes()]})
+
+    schema = "shard long, grams binary, counts binary"
+    return docs.select("language", "text").mapInArrow(count, schema).groupBy("shard").applyInArrow(add, schema)
+
+
+def score_documents(docs: DataFrame, model: DataFrame, shards: int) -> DataFrame:
+    """Per document of ``docs`` (key, language, text) that has words: their number, its distinct pairs and its surprise.
+
+    ``surprise`` sums the negative logarithms of its n-grams' counts, and ``unseen_surprise`` does
+    so without the document's own share in them.
+    """
+
+    def deal(batches):
+        for batch in _pieces(batches):
+            keys, *columns = batch.columns
+            found = [np.unique(grams_of(text, language), return_counts=True) for language, text in zip(*(x.to_pylist() for x in columns), strict=True)]
+            grams, own = (np.concatenate(x) for x in zip(*found, strict=True))
+            owners = np.repeat(np.arange(len(found), dtype=np.uint32), [len(x) for x, _ in found])
+            ids = keys.to_numpy().tobytes()
+            rows = [(i, ids, owners[at].tobytes(), packed(grams[at]), own[at].astype(np.uint32).tobytes()) for i, at in _by_shard(grams, shards)]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], ["shard", "ids", "owners", "grams", "own"])
+
+    def meet(dealt, counted):
+        known, counts = np.zeros(1, np.uint64), np.zeros(1, np.int64)
+        if counted.num_rows:
+            known, counts = unpacked(counted["grams"][0].as_py()), np.frombuffer(counted["counts"][0].as_py(), np.int64)
+        parts = [np.empty((5, 0))]
+        keys = [np.empty(0, np.int64)]
+        for row in range(dealt.num_rows):
+            ids, owners, own = (np.frombuffer(dealt[name][row].as_py(), kind) for name, kind in (("ids", np.int64), ("owners", np.uint32), ("own", np.uint32)))
+            grams = unpacked(dealt["grams"][row].as_py())
+            at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+            seen = np.where(known[at] == grams, counts[at], 0)
+            pair = (grams & np.uint64(1)).astype(bool)
+            own = own.astype(np.int64)
+            surprises = [-own * np.log(x + UNSEEN) for x in (seen, np.maximum(seen - own, 0))]
+            sums = np.stack([np.bincount(owners, x, len(ids)) for x in (np.ones(len(own)), own * ~pair, pair, *surprises)])
+            there = sums[0] > 0
+            keys.append(ids[there])
+            parts.append(sums[:, there])
+        _, words, pairs, surprise, unseen = np.concatenate(parts, axis=1)
+        return pa.table({"key": np.concatenate(keys), "words": words, "pairs": pairs, "surprise": surprise, "unseen_surprise": unseen})
+
+    dealt = docs.select("key", "language", "text").mapInArrow(deal, "shard long, ids binary, owners binary, grams binary, own binary")
+    met = dealt.groupBy("shard").cogroup(model.groupBy("shard")).applyInArrow(meet, "key long, words double, pairs double, surprise double, unseen_surprise double")
+    return met.groupBy("key").agg(*[F.sum(name).alias(name) for name in ("words", "pairs", "surprise", "unseen_surprise")]).where("words > 0")
+
+
+def _perplexity() -> Column:
+    """From a document's sums and its language's ``size`` (trusted words) and ``mean`` (surprise of an n-gram)."""
+    return F.exp(F.log("size") + (F.col("surprise") + 2 * PRIOR_WORDS * F.col("mean")) / (2 * (F.col("words") + PRIOR_WORDS)))
+
+
+def _distinct_share() -> Column:
+    return (F.col("pairs") + PRIOR_WORDS) / (F.col("words") + PRIOR_WORDS)
 
 
 def classify_quality(
@@ -173,63 +157,65 @@ def classify_quality(
     text: str = "text",
     lang: str = "lang",
     doc_id: str = "doc_id",
-    sample_documents: int = SAMPLE_DOCUMENTS,
     quantile: float = QUANTILE,
     margin: float = MARGIN,
 ) -> DataFrame:
     """``docs`` with ``perplexity``, ``highest`` (what passes in its language) and ``accepted``.
 
     Trusted documents are those that ``labels`` (doc_id, quality, toxic) calls good and not
-    toxic.  Languages that are null or rare share one model and one threshold.  Null and
-    empty texts have their language's average perplexity and pass.  Where no document is
-    trusted, ``highest`` is null and everything passes.  Repeated rows are judged alike.
+    toxic.  A document is accepted if its perplexity passes and it doesn't repeat itself more
+    than trusted ones do.  Languages that are null or rare share one model and its thresholds.
+    Texts without words have their language's average perplexity and pass.  Where no document is
+    trusted, ``highest`` is null and everything passes.  Rows that repeat an id are judged as one text.
     """
-    trusted = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").alias("_id")).distinct()
-    sample = F.broadcast(trusted.orderBy(F.xxhash64("_id")).limit(sample_documents))
-    known = docs.select(F.col(doc_id).alias("_id"), F.col(lang).alias("lang"), F.col(text).alias("text")).where("text is not null")
-    learned = known.join(sample, "_id", "left_semi")
-    common = learned.groupBy("lang").count().where(F.col("lang").isNotNull() & (F.col("count") >= LANGUAGE_DOCUMENTS))
-    own = [row["lang"] for row in common.orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()]
-
-    def language(column: str):
-        return F.when(F.col(column).isin(own), F.col(column)).otherwise(F.lit(ANY))
-
-    model = fit_language_model(learned.withColumn("language", language("lang")))
-    tables = docs.sparkSession.sparkContext.broadcast(model)
-
-    def start():
-        def score(languages, texts):
-            sizes, surprises = [], []
-            for name, text in zip(languages.to_pylist(), texts.to_pylist(), strict=True):
-                table = tables.value.get(name)
-                sizes.append(len(text or ""))
-                surprises.append(float(table[grams_of(text)].sum(dtype=np.float64)) if text and table is not None else 0.0)
-            return sizes, surprises
-
-        return score
-
-    scores = add_columns(known.select("_id", "lang", "text"), [language("lang"), F.col("text")], _SCORE, start)
-    scores = scores.select("_id", language("lang").alias("language"), *_SCORE.names).join(trusted, "_id", "left_semi")
-    scores = written(scores, "trusted-perplexity")
-    total = F.greatest(F.sum("n_characters"), F.lit(1))
-    means = {row[0]: row[1] for row in scores.groupBy("language").agg(F.sum("surprise") / total).collect()}
-
-    def per_language(values: dict[str, float], column) -> Column:
-        found = F.lit(None).cast("double")
-        for name, value in values.items():
-            found = F.when(column == name, F.lit(value)).otherwise(found)
-        return found
-
-    def perplexity(column) -> Column:
-        mean = F.coalesce(per_language(means, column), F.lit(0.0))
-        return F.exp((F.col("surprise") + PRIOR_CHARS * mean) / (F.col("n_characters") + PRIOR_CHARS))
-
-    passing = scores.groupBy("language").agg(F.percentile_approx(perplexity(F.col("language")), quantile, 10_000) * margin)
-    highest = {row[0]: row[1] for row in passing.collect()}
-    scored = add_columns(docs, [language(lang), F.col(text)], _SCORE, start)
-    return scored.withColumns({"perplexity": perplexity(language(lang)), "highest": per_language(highest, language(lang))}).withColumn(
-        "accepted", F.coalesce(F.col("perplexity") <= F.col("highest"), F.lit(True))
-    ).drop(*_SCORE.names)
+    ship_package(docs.sparkSession)
+    trusted = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").alias("id")).where("id is not null").distinct()
+    key = F.when(F.col(doc_id).isNull(), F.xxhash64(text)).otherwise(F.xxhash64(doc_id))
+    known = docs.select(F.col(doc_id).alias("id"), key.alias("key"), F.col(lang).alias("lang"), F.col(text).alias("text")).where("text is not null")
+
+    sizes = known.select("id", "key", "lang", F.char_length("text").alias("chars"))
+    learned = written(sizes.join(trusted, "id", "left_semi"), "trusted-documents")
+    common = learned.where("lang is not null").groupBy("lang").count().where(F.col("count") >= LANGUAGE_DOCUMENTS)
+    own = F.broadcast(written(common.select("lang", F.col("lang").alias("language")), "languages"))
+
+    def with_language(rows: DataFrame) -> DataFrame:
+        return rows.join(own, "lang", "left").withColumn("language", F.coalesce("language", F.lit(ANY)))
+
+    learned = with_language(learned)
+    trusted_chars = learned.agg(F.sum("chars")).first()[0] or 0
+    shards = max(LEAST_SHARDS, trusted_chars // SHARD_CHARS)
+    texts = with_language(_only(known, trusted))
+    if not learned.where(F.col("language") == ANY).isEmpty():
+        texts = texts.withColumn("language", F.explode(F.array_distinct(F.array("language", F.lit(ANY)))))
+    model = written(count_grams(texts, shards), "gram-counts")
+
+    # The documents' n-grams take several times the room of their texts, so they are dealt a part at a time.
+    parts = int((sizes.agg(F.sum("chars")).first()[0] or 0) // (shards * MEETING_CHARS)) + 1
+    scores = None
+    for part in range(parts):
+        docs.sparkSession.sparkContext._jvm.System.gc()  # lets go of the shuffle files of the part before
+        some = with_language(known.where(F.pmod("key", F.lit(parts)) == part))
+        found = written(score_documents(some, model, shards), "document-scores")
+        scores = found if scores is None else scores.unionByName(found)
+    flags = learned.select("key", "language").dropDuplicates(["key"])
+    surprise = F.when(F.col("language").isNull(), F.col("surprise")).otherwise(F.col("unseen_surprise"))
+    scores = written(scores.join(flags, "key", "left").withColumn("surprise", surprise).drop("unseen_surprise"), "scores")
+
+    judges = scores.where("language is not null")
+    means = judges.groupBy("language").agg(F.sum("words").alias("size"), (F.sum("surprise") / (2 * F.sum("words"))).alias("mean"))
+    limits = judges.join(F.broadcast(means), "language").groupBy("language", "size", "mean").agg(
+        (F.percentile_approx(_perplexity(), quantile, 10_000) * margin).alias("highest"),
+        (F.percentile_approx(_distinct_share(), 1 - quantile, 10_000) / margin).alias("least_distinct"),
+    )
+    limits = F.broadcast(written(limits, "limits").withColumnRenamed("language", "_language"))
+
+    added = ["perplexity", "highest", "accepted"]
+    kept = other_columns(docs, added)
+    rows = docs.select(F.struct(*kept).alias("row"), key.alias("key"), F.col(lang).alias("lang"))
+    judged = with_language(rows).join(scores.drop("language"), "key", "left").join(limits, F.col("language") == F.col("_language"), "left")
+    judged = judged.fillna(0.0, ["words", "pairs", "surprise"]).withColumn("perplexity", F.coalesce(_perplexity(), F.lit(1.0)))
+    accepted = (F.col("perplexity") <= F.col("highest")) & (_distinct_share() >= F.col("least_distinct"))
+    return judged.withColumn("accepted", F.coalesce(accepted, F.lit(True)) | (F.col("words") == 0)).select("row.*", *added)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
