@@ -102,3 +102,16 @@ def test_classifier_rejects_ordinary_words_repeated_over_and_over(spark):
     labels = spark.createDataFrame([(i, 1, 0) for i in range(60)], "doc_id long, quality int, toxic int")
     accepted = {r["doc_id"]: r["accepted"] for r in classify_quality(docs, labels).collect()}
     assert accepted == {i: i < 200 for i, _, _ in rows}
+
+
+def test_each_of_many_languages_has_its_own_threshold(spark):
+    draw = random.Random(5)
+    languages = [f"l{i}" for i in range(40)]
+    text = lambda language: " ".join(f"{language}{draw.randrange(50)}" for _ in range(60))
+    rows = [(100 * at + i, text(language), language) for at, language in enumerate(languages) for i in range(25)]
+    rows += [(10_000 + at, text(languages[at - 1]), language) for at, language in enumerate(languages)]  # in another language than they say
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1, 0) for i, _, _ in rows if i < 10_000 and i % 100 < 22], "doc_id long, quality int, toxic int")
+    judged = classify_quality(docs, labels).collect()
+    assert {r["doc_id"]: r["accepted"] for r in judged} == {i: i < 10_000 for i, _, _ in rows}
+    assert len({r["highest"] for r in judged}) == len(languages)
