@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from tickframe.llm import vector_search
-from tickframe.llm.page_text import extract_page_text
+from tickframe.llm.page_text import extract_page_text, main_text
 from tickframe.llm.shards import even_tree, number_slots, shard_of, with_new_region
 from tickframe.llm.url_filter import judge_urls
 
@@ -74,3 +74,12 @@ def test_article_without_its_surroundings(spark):
     rows = spark.createDataFrame([(html, "old") for html in pages], "html string, text string")
     assert {row["html"]: row["text"] for row in extract_page_text(rows).collect()} == pages
     assert extract_page_text(rows.limit(0)).count() == 0
+
+
+def test_an_article_in_a_plain_div_keeps_the_prose_around_a_long_list_or_table():
+    intro, end = "An introduction that says what the list below is about. " * 3, "Closing words on what follows from all of this. " * 3
+    items = [f"Item {i} of the list, with a sentence that is long enough to count as text." for i in range(30)]
+    lists = "<ul>" + "".join(f"<li>{x}</li>" for x in items) + "</ul>", "<table>" + "".join(f"<tr><td>{x}</td></tr>" for x in items) + "</table>"
+    for inner in lists:
+        page = f"<html><body><div class='nav'>Home</div><div><h1>A title</h1><p>{intro}</p>{inner}<p>{end}</p></div></body></html>"
+        assert main_text(page).split("\n") == ["A title", intro.strip(), *items, end.strip()]

@@ -3,7 +3,7 @@
 The standard library's parser streams through the page.  Its events become lines, one per
 block of text, with their characters and tags.  The ratio of the two is smoothed with a
 Gaussian over neighbouring lines, and the lines above a threshold form the clusters of
-dense text.  The element that holds most of them is the article: all its lines belong
+dense text.  The innermost element that holds nearly all of them is the article: all its lines belong
 to the text, short ones too.  Elements for menus, adverts and the like never do.
 """
 
@@ -31,6 +31,10 @@ BLOCKS = frozenset(
 )
 #: Elements that can hold an article or surround it.
 HOLDERS = frozenset("article aside body div dialog fieldset footer form header main menu nav section table td ul ol".split())
+#: Parts of an article, unless all dense text is in them, as where a table lays out the page.  Lists never hold one.
+CELLS, LISTS = frozenset(("table", "td")), frozenset(("ul", "ol"))
+#: Share of the dense text that an element without a telling name must hold to be the article.
+NEARLY_ALL = 0.95
 #: Elements whose text is never part of an article.
 OTHER = frozenset("aside button dialog fieldset footer form header iframe menu nav noscript object script select style svg template textarea title".split())
 #: Elements without an end tag.
@@ -65,6 +69,8 @@ class PageLines(HTMLParser):
         self.open: list[tuple[str, int, bool]] = []  # tag, number, whether its text counts
         self.lines: list[Line] = []
         self.articles: set[int] = set()
+        self.cells: set[int] = set()
+        self.lists: set[int] = set()
         self.number = 0
         self._new_line()
 
@@ -89,6 +95,10 @@ class PageLines(HTMLParser):
                 self.open.append((tag, self.number, self._counts() and tag not in OTHER and not named))
                 if tag in ("article", "main"):
                     self.articles.add(self.number)
+                if tag in CELLS:
+                    self.cells.add(self.number)
+                if tag in LISTS:
+                    self.lists.add(self.number)
             self._new_line()
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -134,8 +144,8 @@ def main_text(html: str) -> str:
                 weights[holder] = weights.get(holder, 0) + len(text)
     total = sum(len(text) for (_, text), is_dense in zip(lines, dense, strict=True) if is_dense)
     articles = [x for x in page.articles if weights.get(x, 0) > total / 2]
-    # The innermost element that still holds most of the dense text; elements are numbered in page order.
-    holding = articles or [x for x, weight in weights.items() if weight > total / 2]
+    # The innermost element that still holds enough of the dense text; elements are numbered in page order.
+    holding = articles or [x for x, weight in weights.items() if x not in page.lists and weight >= total * (1 if x in page.cells else NEARLY_ALL)]
     article = max(holding, default=None)
     return "\n".join(text for line, text in lines if article is None or article in line.holders)
 
