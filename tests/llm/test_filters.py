@@ -73,6 +73,19 @@ def test_components_equal_those_of_all_pairs(spark):
     assert link_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_link_no_other_documents(spark):
+    draw = random.Random(6)
+    base = made_up_text(draw, 100, 10**6).split()
+    half = " ".join(base[:62] + made_up_text(draw, 38, 10**6).split())  # shares under half of the shingles
+    texts = {1: " ".join(base), 2: half, 3: made_up_text(draw, 80), 4: " ".join(base[:-1])}
+    rows = [(i, text) for i, text in texts.items() for _ in range(3 if i in (1, 2) else 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = brute_components(texts, 5, 80)
+    found = [(r["doc_id"], (r["n_shingles"], r["component_id"])) for r in link_near_duplicates(docs, shingle_words=5, percent=80).collect()]
+    assert sorted(found) == sorted((i, expected[i]) for i, _ in rows)
+    assert sorted(r["doc_id"] for r in drop_near_duplicates(docs).collect()) == [1, 2, 3]
+
+
 def test_connected_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 50), (50, 100), (7, 7), (None, 3)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

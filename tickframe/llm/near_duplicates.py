@@ -106,15 +106,18 @@ def _shared_shingles(docs: DataFrame, size: int) -> DataFrame:
     def build(batches):
         for batch in batches:
             sets = [shingle_set(text, size) for text in batch.column(1).to_pylist()]
-            arrays = [batch.column(0), pa.array([len(x) for x in sets], pa.int64()), pa.array(sets, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(arrays, ["id", "n_shingles", "shingles"])
+            digests = pa.array([xxhash.xxh3_128_digest(x.tobytes()) for x in sets], pa.binary())
+            arrays = [batch.column(0), digests, pa.array([len(x) for x in sets], pa.int64()), pa.array(sets, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(arrays, ["id", "digest", "n_shingles", "shingles"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    sets = written(docs.mapInArrow(build, f"id {kind}, n_shingles long, shingles array<long>"), "shingle-sets")
-    rows = sets.select("id", "n_shingles", F.explode("shingles").alias("shingle"))
+    sets = written(docs.mapInArrow(build, f"id {kind}, digest binary, n_shingles long, shingles array<long>"), "shingle-sets")
+    if not sets.groupBy("id", "digest").count().where("count > 1").isEmpty():  # rows given more than once
+        sets = written(sets.dropDuplicates(["id", "digest"]), "distinct-shingle-sets")
+    rows = sets.select("id", "digest", "n_shingles", F.explode("shingles").alias("shingle"))
     shared = rows.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
     by_rarity = F.sort_array(F.collect_list(F.struct("sets", "shingle")))["shingle"]
-    return rows.join(shared, "shingle").groupBy("id", "n_shingles").agg(by_rarity.alias("shared"))
+    return rows.join(shared, "shingle").groupBy("id", "digest", "n_shingles").agg(by_rarity.alias("shared")).drop("digest")
 
 
 def _groups(sets: DataFrame, percent: int) -> DataFrame:
@@ -216,7 +219,9 @@ def link_near_duplicates(
     left = written(_pass_hash_order(table.join(copies, ["digest", "id"], "left_semi"), shingle_words, percent), "hash-order")
     sets = written(_shared_shingles(_only(rows, left), shingle_words), "shared-shingles")
     grouped = written(_groups(sets, percent), "groups")
-    components = connected_components(_links(grouped, percent))
+    several = table.where("id is not null and digest is not null").groupBy("id").agg(F.min("digest").alias("least"), F.max("digest").alias("most")).where("least < most")
+    same_id = table.join(several, "id", "left_semi").select("digest", F.col("id").alias("a")).join(copies.withColumnRenamed("id", "b"), "digest").select("a", "b")
+    components = connected_components(_links(grouped, percent).unionByName(same_id))
     linked = copies.join(components, copies["id"] == components["node"], "left").select("digest", F.coalesce("component", "id").alias("component"))
     return table.join(linked, "digest", "left").select(
         F.col("id").alias(doc_id), "n_shingles", F.coalesce("component", "id").alias("component_id")
@@ -224,9 +229,12 @@ def link_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near copies, the one with the smallest id."""
+    """``docs`` with one document of each group of near copies, the one with the smallest id, and one row of each id."""
     others = link_near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    if docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        return kept
+    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
