@@ -77,6 +77,12 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def ascii_lower(column: Column) -> Column:
+    """``column`` with only A-Z in lower case, where ``lower`` also changes other letters."""
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return F.when(F.octet_length(column) == F.char_length(column), F.lower(column)).otherwise(F.translate(column, upper, upper.lower()))
+
+
 def sha256_hex(column: Column) -> Column:
     """Lower-case hex SHA-256 of a string column's UTF-8 bytes."""
     return F.sha2(column.cast("binary"), 256)
