@@ -1,14 +1,17 @@
-"""Quality classifier: perplexity under an n-gram model of trusted text, and repetition.
-
-The model counts the words and word pairs of all trusted documents, in each language.  Neither
-the counts nor the documents' n-grams have to fit one machine:
-
-1. Trusted documents are counted on the executors, into tables sharded by n-gram.
-2. Each document's distinct n-grams are dealt to the same shards, where they meet their counts.
-   What a trusted document has added to the counts itself is taken off again, so that it is
-   judged like a text that the model has not seen.
-3. A document's perplexity is high if its words are strange.  Ordinary words repeated over and
-   over are not, but few of their word pairs are distinct.  The trusted documents' quantiles in
+"""Quality classifier: perplexity under a Kneser-Ney model of trusted text, and repetition.
+
+The model is an interpolated word bigram model with modified Kneser-Ney discounts, counted over
+all trusted documents.  Neither its counts nor the documents' bigrams have to fit one machine:
+
+1. Words become numbers below ``WORDS``, by a hash that includes their language.  What the model
+   knows of single words (continuation counts and back-off weights) is therefore a table of fixed size.
+2. Bigrams of trusted documents are counted in shards.  Each document's distinct bigrams are dealt to
+   the same shards, where they meet their counts.  A bigram travels once, and so does the sum that a shard
+   gives back for a document, so the volume follows the text.
+3. What a trusted document has added to the counts of its bigrams is taken off again, so that it
+   is judged like a text that the model has not seen.
+4. A document's perplexity is high if its words are strange.  Ordinary words repeated over and
+   over are not, but few of their bigrams are distinct.  The trusted documents' quantiles in
    each language say how high the one and how low the other may be.
 """
 
@@ -19,6 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,123 +32,220 @@ from tickframe.session import ship_package
 
 #: A language with fewer trusted documents shares a model, learned from every language, with others like it.
 LANGUAGE_DOCUMENTS = 20
-#: What an n-gram that the model has not seen counts as.
-UNSEEN = 0.05
-#: A document passes up to this quantile of the trusted documents' perplexity, times the margin, and
-#: down to the opposite quantile of their share of distinct word pairs, divided by it.
-QUANTILE, MARGIN = 0.995, 1.25
+#: A document passes up to this quantile of the trusted documents' perplexity, times a margin, and
+#: down to the opposite quantile of their share of distinct bigrams, divided by another.
+QUANTILE, MARGIN, REPEAT_MARGIN = 0.995, 1.5, 1.25
 #: Words of average text that each document starts with, so that a few odd words don't decide.
 PRIOR_WORDS = 20
-#: Trusted characters that a shard counts, and characters of documents that it meets at a time.
-SHARD_CHARS, MEETING_CHARS, LEAST_SHARDS = 16_000_000, 9_000_000, 16
+#: Size of the vocabulary that words are hashed to.
+WORD_BITS = 22
+WORDS = 1 << WORD_BITS
+#: Trusted characters whose bigrams a shard counts.
+SHARD_CHARS, LEAST_SHARDS = 16_000_000, 16
+#: Documents are dealt to the shards a part at a time, so that shuffle files hold only a part of their bigrams.
+PARTS = 8
 ANY = ""
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def grams_of(text: str, language: str) -> np.ndarray:
-    """A number for each word and each pair of a word and the one before it; those of pairs are odd."""
-    words = text.encode("utf-8", "surrogatepass").split()
+def bigrams_of(text: str, language: str) -> np.ndarray:
+    """A number for each word with the word before it; the first word follows an empty one."""
+    words = [b"", *text.encode("utf-8", "surrogatepass").split()]
     seed = np.uint64(xxhash.xxh3_64_intdigest(language.encode()))
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) ^ seed
-    before = np.concatenate([[seed], hashes[:-1]]) if len(words) else hashes
-    pairs = (before * _MIX ^ hashes) * _MIX
-    pairs ^= pairs >> np.uint64(32)
-    return np.concatenate([hashes & ~np.uint64(1), pairs | np.uint64(1)])
+    hashes = (np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) ^ seed) * _MIX
+    numbers = (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+    return numbers[:-1] * WORDS + numbers[1:]
 
 
-def packed(grams: np.ndarray) -> bytes:
-    """The lower 40 bits of each number, which tell the few million n-grams of a shard apart."""
-    return grams.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+def packed(bigrams: np.ndarray) -> bytes:
+    return bigrams.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    whole = np.zeros((len(data) // 5, 8), np.uint8)
-    whole[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
-    return whole.view("<u8").ravel()
+    whole = np.zeros((len(data) // 6, 8), np.uint8)
+    whole[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return whole.view("<i8").ravel()
 
 
-def _by_shard(grams: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """The positions of the n-grams of each shard."""
-    shard = ((grams >> np.uint64(40)) % np.uint64(shards)).astype(np.int32)
+def _by_shard(bigrams: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The positions of the bigrams of each shard."""
+    shard = ((bigrams.view(np.uint64) * _MIX >> np.uint64(32)) % np.uint64(shards)).astype(np.int32)
     order = np.argsort(shard, kind="stable")
     bounds = np.searchsorted(shard[order], np.arange(shards + 1))
-    for i in range(shards):
-        if bounds[i] < bounds[i + 1]:
-            yield i, order[bounds[i] : bounds[i + 1]]
+    for i in np.flatnonzero(np.diff(bounds)).tolist():
+        yield i, order[bounds[i] : bounds[i + 1]]
 
 
-def count_grams(docs: DataFrame, shards: int) -> DataFrame:
-    """How often each n-gram occurs in ``docs`` (language, text): a row per shard, its n-grams sorted."""
+def count_bigrams(docs: DataFrame, shards: int) -> DataFrame:
+    """How often each bigram occurs in ``docs`` (language, text): a row per shard, its bigrams sorted."""
 
     def count(batches):
         for batch in _pieces(batches):
-            found = [grams_of(text, language) for language, text in zip(*(x.to_pylist() for x in batch.columns), strict=True)]
-            grams, counts = np.unique(np.concatenate(found), return_counts=True)
-            rows = [(i, packed(grams[at]), counts[at].astype(np.uint32).tobytes()) for i, at in _by_shard(grams, shards)]
+            found = [bigrams_of(text, language) for language, text in zip(*(x.to_pylist() for x in batch.columns), strict=True)]
+            bigrams, counts = np.unique(np.concatenate(found), return_counts=True)
+            rows = [(i, packed(bigrams[at]), counts[at].astype(np.uint32).tobytes()) for i, at in _by_shard(bigrams, shards)]
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], ["shard", "grams", "counts"])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], ["shard", "bigrams", "counts"])
 
     def add(table):
-        grams = unpacked(b"".join(table["grams"].to_pylist()))
+        bigrams = unpacked(b"".join(table["bigrams"].to_pylist()))
         counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32).astype(np.int64)
-        order = np.argsort(grams)
-        grams = grams[order]
-        starts = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
+        order = np.argsort(bigrams)
+        bigrams = bigrams[order]
+        starts = np.flatnonzero(np.concatenate([[True], bigrams[1:] != bigrams[:-1]]))
         sums = np.add.reduceat(counts[order], starts)
-        return pa.table({"shard": table["shard"][:1], "grams": [packed(grams[starts])], "counts": [sums.tobytes()]})
+        return pa.table({"shard": table["shard"][:1], "bigrams": [packed(bigrams[starts])], "counts": [sums.astype(np.uint32).tobytes()]})
 
-    schema = "shard long, grams binary, counts binary"
+    schema = "shard long, bigrams binary, counts binary"
     return docs.select("language", "text").mapInArrow(count, schema).groupBy("shard").applyInArrow(add, schema)
 
 
-def score_documents(docs: DataFrame, model: DataFrame, shards: int) -> DataFrame:
-    """Per document of ``docs`` (key, language, text) that has words: their number, its distinct pairs and its surprise.
+def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
+    """Modified Kneser-Ney discounts for counts of 0, 1, 2 and 3 or more, from how many n-grams occur 1, 2, 3 and 4 times.
+
+    Where one of these numbers is 0, as in small texts, the discount is the same share of each count.
+    """
+    n1, n2, n3, n4 = (float(x) for x in counts_of_counts)
+    if not (n1 and n2 and n3 and n4):
+        return np.array([0, 0.5, 1.0, 1.5])
+    y = n1 / (n1 + 2 * n2)
+    found = np.array([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3])
+    return np.clip(found, [0, 0.05, 0.05, 0.05], [0, 0.95, 1.95, 2.95])
+
+
+class WordTable:
+    """What the model knows of single words, by their number.
+
+    ``follows`` is a word's probability by the number of words it follows, ``total`` how often it is
+    followed by any, and ``spared`` what discounts take off from the counts of what follows it.
+    """
 
-    ``surprise`` sums the negative logarithms of its n-grams' counts, and ``unseen_surprise`` does
-    so without the document's own share in them.
+    def __init__(self, words: np.ndarray, total: np.ndarray, spared: np.ndarray, continued: np.ndarray, taken: np.ndarray):
+        self.taken = taken
+        self.total, self.spared, self.follows = (np.zeros(WORDS, np.float32) for _ in range(3))
+        self.total[words], self.spared[words] = total, spared
+        kinds = max(continued.sum(), 1)
+        less = discounts(np.bincount(np.minimum(continued, 5), minlength=6)[1:5])[np.minimum(continued, 3)]
+        self.follows[words] = (continued - less) / kinds
+        self.any = (less.sum() / kinds if len(words) else 1.0) / WORDS
+        self.follows += self.any
+
+    def unseen(self, before: np.ndarray, word: np.ndarray, own_before: np.ndarray | int = 0, own_word: np.ndarray | int = 0) -> np.ndarray:
+        """Logarithms of the probabilities of bigrams that don't occur.
+
+        Words that are followed by others no more often than the own numbers say count as new.
+        """
+        known = self.total[before] > own_before
+        follows = np.where(self.total[word] >= own_word + (np.asarray(own_word) > 0), self.follows[word], self.any)
+        return np.log(np.where(known, self.spared[before] / np.where(known, self.total[before], 1), 1)) + np.log(follows)
+
+    def gain(self, before: np.ndarray, word: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """What it adds to these logarithms that bigrams occur ``counts`` times."""
+        left = counts - self.taken[np.minimum(counts, 3)]
+        return np.log1p(np.where(counts > 0, left / (np.maximum(self.spared[before], 1e-9) * self.follows[word]), 0))
+
+
+def word_table(model: DataFrame) -> WordTable:
+    """Sums over the bigrams of all shards, at most ``WORDS`` rows of which come to the Spark driver."""
+
+    def kinds(batches):
+        for batch in batches:
+            found = sum(np.bincount(np.minimum(np.frombuffer(x, np.uint32), 5), minlength=6) for x in batch["counts"].to_pylist())
+            yield pa.RecordBatch.from_arrays([pa.array([int(x)]) for x in found[1:5]], ["n1", "n2", "n3", "n4"])
+
+    row = model.select("counts").mapInArrow(kinds, "n1 long, n2 long, n3 long, n4 long").agg(*[F.sum(f"n{i}") for i in range(1, 5)]).first()
+    taken = discounts(np.array([x or 0 for x in row]))
+
+    def stats(batches):
+        for batch in batches:
+            for bigrams, counts in zip(*(batch[name].to_pylist() for name in ("bigrams", "counts")), strict=True):
+                before, word = np.divmod(unpacked(bigrams), WORDS)
+                counts = np.frombuffer(counts, np.uint32)
+                words, at = np.unique(np.concatenate([before, word]), return_inverse=True)
+                first, second = at[: len(before)], at[len(before) :]
+                sums = [np.bincount(first, x, len(words)) for x in (counts, taken[np.minimum(counts, 3)])]
+                columns = [words, *sums, np.bincount(second, minlength=len(words))]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["word", "total", "spared", "continued"])
+
+    rows = model.mapInArrow(stats, "word long, total double, spared double, continued long").groupBy("word")
+    table = rows.agg(*[F.sum(name).alias(name) for name in ("total", "spared", "continued")]).toArrow()
+    return WordTable(*(table[name].to_numpy() for name in table.column_names), taken)
+
+
+def score_documents(docs: DataFrame, model: DataFrame, words: WordTable, shards: int) -> DataFrame:
+    """Per document of ``docs`` (key, language, text) with words: their number, its distinct bigrams and its surprise.
+
+    ``surprise`` is the negative logarithm of the text's probability, and ``surprise_unseen`` what it
+    is if the document's own words and bigrams are taken off the counts.
     """
+    known_words = docs.sparkSession.sparkContext.broadcast(words)
+    names = ["shard", "piece", "owners", "bigrams", "own", "keys", "sums"]
 
     def deal(batches):
-        for batch in _pieces(batches):
-            keys, *columns = batch.columns
-            found = [np.unique(grams_of(text, language), return_counts=True) for language, text in zip(*(x.to_pylist() for x in columns), strict=True)]
-            grams, own = (np.concatenate(x) for x in zip(*found, strict=True))
-            owners = np.repeat(np.arange(len(found), dtype=np.uint32), [len(x) for x, _ in found])
-            ids = keys.to_numpy().tobytes()
-            rows = [(i, ids, owners[at].tobytes(), packed(grams[at]), own[at].astype(np.uint32).tobytes()) for i, at in _by_shard(grams, shards)]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], ["shard", "ids", "owners", "grams", "own"])
+        table, piece = known_words.value, TaskContext.get().partitionId() << 32
+        for whole in _pieces(batches):
+            for start in range(0, whole.num_rows, 1 << 16):
+                keys, *columns = whole.slice(start, 1 << 16).columns
+                texts = [bigrams_of(text, language) for language, text in zip(*(x.to_pylist() for x in columns), strict=True)]
+                found = [np.unique(x, return_counts=True) for x in texts]
+                bigrams, own = (np.concatenate(x) for x in zip(*found, strict=True))
+                pairs = np.array([len(x) for x, _ in found])
+                owners = np.repeat(np.arange(len(found)), pairs)
+                before, word = np.divmod(bigrams, WORDS)
+                histories, at = np.unique(owners * WORDS + before, return_inverse=True)
+                times = np.bincount(at, own)
+                there = np.minimum(np.searchsorted(histories, owners * WORDS + word), max(len(histories) - 1, 0))
+                own_word = np.where(histories[there] == owners * WORDS + word, times[there], 0) if len(own) else own
+                bases = [np.bincount(owners, -own * table.unseen(before, word, *x), len(found)) for x in ((), (times[at], own_word))]
+                sums = np.stack([[len(x) for x in texts], pairs, *bases])
+                rows = [(piece % shards, piece, b"", b"", b"", keys.to_numpy().tobytes(), sums.tobytes())]
+                while len(own):  # a byte holds up to 255 occurrences; more go in several
+                    some = np.minimum(own, 255)
+                    for i, at in _by_shard(bigrams, shards):
+                        data = owners[at].astype(np.uint16), some[at].astype(np.uint8)
+                        rows.append((i, piece, data[0].tobytes(), packed(bigrams[at]), data[1].tobytes(), b"", b""))
+                    more = own > 255
+                    bigrams, own, owners = bigrams[more], (own - some)[more], owners[more]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], names)
+                piece += 1
 
     def meet(dealt, counted):
-        known, counts = np.zeros(1, np.uint64), np.zeros(1, np.int64)
+        table = known_words.value
+        known, counts = np.zeros(1, np.int64), np.zeros(1, np.int64)
         if counted.num_rows:
-            known, counts = unpacked(counted["grams"][0].as_py()), np.frombuffer(counted["counts"][0].as_py(), np.int64)
-        parts = [np.empty((5, 0))]
-        keys = [np.empty(0, np.int64)]
+            known, counts = unpacked(counted["bigrams"][0].as_py()), np.frombuffer(counted["counts"][0].as_py(), np.uint32).astype(np.int64)
+        owners, gains = [], []
         for row in range(dealt.num_rows):
-            ids, owners, own = (np.frombuffer(dealt[name][row].as_py(), kind) for name, kind in (("ids", np.int64), ("owners", np.uint32), ("own", np.uint32)))
-            grams = unpacked(dealt["grams"][row].as_py())
-            at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
-            seen = np.where(known[at] == grams, counts[at], 0)
-            pair = (grams & np.uint64(1)).astype(bool)
-            own = own.astype(np.int64)
-            surprises = [-own * np.log(x + UNSEEN) for x in (seen, np.maximum(seen - own, 0))]
-            sums = np.stack([np.bincount(owners, x, len(ids)) for x in (np.ones(len(own)), own * ~pair, pair, *surprises)])
-            there = sums[0] > 0
-            keys.append(ids[there])
-            parts.append(sums[:, there])
-        _, words, pairs, surprise, unseen = np.concatenate(parts, axis=1)
-        return pa.table({"key": np.concatenate(keys), "words": words, "pairs": pairs, "surprise": surprise, "unseen_surprise": unseen})
-
-    dealt = docs.select("key", "language", "text").mapInArrow(deal, "shard long, ids binary, owners binary, grams binary, own binary")
-    met = dealt.groupBy("shard").cogroup(model.groupBy("shard")).applyInArrow(meet, "key long, words double, pairs double, surprise double, unseen_surprise double")
-    return met.groupBy("key").agg(*[F.sum(name).alias(name) for name in ("words", "pairs", "surprise", "unseen_surprise")]).where("words > 0")
+            bigrams = unpacked(dealt["bigrams"][row].as_py())
+            at = np.minimum(np.searchsorted(known, bigrams), len(known) - 1)
+            own = np.frombuffer(dealt["own"][row].as_py(), np.uint8).astype(np.int64)
+            seen = np.where(known[at] == bigrams, counts[at], 0)
+            words = np.divmod(bigrams, WORDS)
+            owner, where = np.unique(np.frombuffer(dealt["owners"][row].as_py(), np.uint16), return_inverse=True)
+            added = [np.bincount(where, own * table.gain(*words, x), len(owner)) for x in (seen, np.maximum(seen - own, 0))]
+            owners.append(owner.tobytes())
+            gains.append(np.stack(added, axis=1).astype(np.float32).tobytes())
+        return pa.table([dealt["piece"], pa.array(owners, pa.binary()), pa.array(gains, pa.binary()), dealt["keys"], dealt["sums"]], ["piece", "owners", "gains", "keys", "sums"])
+
+    def add(table):
+        keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.int64)
+        words, pairs, surprise, unseen = np.frombuffer(b"".join(table["sums"].to_pylist()), np.float64).reshape(4, -1)
+        owners, gains = (np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in (("owners", np.uint16), ("gains", np.float32)))
+        less, less_unseen = (np.bincount(owners, x, len(keys)) for x in gains.reshape(-1, 2).T)
+        return pa.table({"key": keys, "words": words, "pairs": pairs, "surprise": surprise - less, "surprise_unseen": unseen - less_unseen})
+
+    binaries = ", ".join(f"{name} binary" for name in names[2:])
+    dealt = docs.select("key", "language", "text").mapInArrow(deal, f"shard long, piece long, {binaries}")
+    met = dealt.groupBy("shard").cogroup(model.groupBy("shard")).applyInArrow(meet, "piece long, owners binary, gains binary, keys binary, sums binary")
+    sums = ("words", "pairs", "surprise", "surprise_unseen")
+    scores = met.groupBy("piece").applyInArrow(add, f"key long, {', '.join(f'{name} double' for name in sums)}")
+    return scores.groupBy("key").agg(*[F.sum(name).alias(name) for name in sums]).where("words > 0")
 
 
 def _perplexity() -> Column:
-    """From a document's sums and its language's ``size`` (trusted words) and ``mean`` (surprise of an n-gram)."""
-    return F.exp(F.log("size") + (F.col("surprise") + 2 * PRIOR_WORDS * F.col("mean")) / (2 * (F.col("words") + PRIOR_WORDS)))
+    """From a document's sums and its language's ``mean`` surprise of a word."""
+    return F.exp((F.col("surprise") + PRIOR_WORDS * F.col("mean")) / (F.col("words") + PRIOR_WORDS))
 
 
 def _distinct_share() -> Column:
@@ -187,25 +288,23 @@ def classify_quality(
     texts = with_language(_only(known, trusted))
     if not learned.where(F.col("language") == ANY).isEmpty():
         texts = texts.withColumn("language", F.explode(F.array_distinct(F.array("language", F.lit(ANY)))))
-    model = written(count_grams(texts, shards), "gram-counts")
-
-    # The documents' n-grams take several times the room of their texts, so they are dealt a part at a time.
-    parts = int((sizes.agg(F.sum("chars")).first()[0] or 0) // (shards * MEETING_CHARS)) + 1
+    model = written(count_bigrams(texts, shards), "bigram-counts")
+    words = word_table(model)
     scores = None
-    for part in range(parts):
+    for part in range(PARTS):
         docs.sparkSession.sparkContext._jvm.System.gc()  # lets go of the shuffle files of the part before
-        some = with_language(known.where(F.pmod("key", F.lit(parts)) == part))
-        found = written(score_documents(some, model, shards), "document-scores")
+        some = with_language(known.where(F.pmod("key", F.lit(PARTS)) == part))
+        found = written(score_documents(some, model, words, shards), "document-scores")
         scores = found if scores is None else scores.unionByName(found)
     flags = learned.select("key", "language").dropDuplicates(["key"])
-    surprise = F.when(F.col("language").isNull(), F.col("surprise")).otherwise(F.col("unseen_surprise"))
-    scores = written(scores.join(flags, "key", "left").withColumn("surprise", surprise).drop("unseen_surprise"), "scores")
+    surprise = F.when(F.col("language").isNull(), F.col("surprise")).otherwise(F.col("surprise_unseen"))
+    scores = written(scores.join(flags, "key", "left").withColumn("surprise", surprise).drop("surprise_unseen"), "scores")
 
     judges = scores.where("language is not null")
-    means = judges.groupBy("language").agg(F.sum("words").alias("size"), (F.sum("surprise") / (2 * F.sum("words"))).alias("mean"))
-    limits = judges.join(F.broadcast(means), "language").groupBy("language", "size", "mean").agg(
+    means = judges.groupBy("language").agg((F.sum("surprise") / F.sum("words")).alias("mean"))
+    limits = judges.join(F.broadcast(means), "language").groupBy("language", "mean").agg(
         (F.percentile_approx(_perplexity(), quantile, 10_000) * margin).alias("highest"),
-        (F.percentile_approx(_distinct_share(), 1 - quantile, 10_000) / margin).alias("least_distinct"),
+        (F.percentile_approx(_distinct_share(), 1 - quantile, 10_000) / REPEAT_MARGIN).alias("least_distinct"),
     )
     limits = F.broadcast(written(limits, "limits").withColumnRenamed("language", "_language"))
 
