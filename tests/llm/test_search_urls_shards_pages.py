@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tickframe.llm import vector_search
@@ -83,3 +84,33 @@ def test_an_article_in_a_plain_div_keeps_the_prose_around_a_long_list_or_table()
     for inner in lists:
         page = f"<html><body><div class='nav'>Home</div><div><h1>A title</h1><p>{intro}</p>{inner}<p>{end}</p></div></body></html>"
         assert main_text(page).split("\n") == ["A title", intro.strip(), *items, end.strip()]
+
+
+LONG = "A sentence of an article that was made up for this test, with enough words to count. " * 2
+
+
+def test_names_and_missing_end_tags_lose_no_text():
+    pages = {
+        f"<article><h2 id='social-impact'>Impact</h2><p>{LONG}</article>": f"Impact\n{LONG.strip()}",
+        f"<article><p>{LONG}</p><section id='share-prices'><p>Prices fell.</p></section></article>": f"{LONG.strip()}\nPrices fell.",
+        f"<article><p class='notice'>Note.<p>{LONG}<p>End.</article>": f"{LONG.strip()}\nEnd.",
+        f"<article><ul><li class='ad'><ul><li>Buy</li></ul>now<li>{LONG}</ul></article>": LONG.strip(),
+        f"<article><table><tr><td class='ads'>Buy<td>{LONG}<tr><td>Cell</table></article>": f"{LONG.strip()}\nCell",
+        f"<article><div class='share-buttons'>Share</div><h3 class='menu'>On the menu</h3><p>{LONG}</article>": f"On the menu\n{LONG.strip()}",
+    }
+    assert {page: main_text(page) for page in pages} == pages
+
+
+def test_density_finds_an_article_among_plain_elements(monkeypatch):
+    links = "".join(f"<div><a href='/{i}'><b>Page</b> <i>{i}</i></a></div>" for i in range(12))
+    page = f"<body><div>{links}</div><div><h1>Title</h1>{f'<p>{LONG}</p>' * 8}<p>End.</p></div><div>{links}</div></body>"
+    article = "\n".join(["Title", *[LONG.strip()] * 8, "End."])
+    assert main_text(page) == article
+    monkeypatch.setattr("tickframe.llm.page_text.smoothed", lambda ratios: np.ones(len(ratios)))
+    assert main_text(page) != article
+
+
+def test_a_very_long_page_is_read_to_its_end():
+    page = "<body><div class='nav'>Home</div><div>" + f"<p>{LONG}" * 20_000 + "<p>The end."
+    text = main_text(page).split("\n")
+    assert (len(text), text[-1]) == (20_001, "The end.")

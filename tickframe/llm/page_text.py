@@ -39,13 +39,39 @@ NEARLY_ALL = 0.95
 OTHER = frozenset("aside button dialog fieldset footer form header iframe menu nav noscript object script select style svg template textarea title".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Words in an element's class, id or role that mark it as no part of an article.
-OTHER_NAMES = re.compile(
-    r"(?:^|\s)(?!(?:no|has|with|without)[_-])(?:\S*[_-])?(?:ads?|adverts?|advertisements?|advertising|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|"
-    r"disqus|footer|menu|nav|navbar|navigation|newsletter|notices?|popup|promo|related|replies|share|sharing|sidebar|social|sponsored|"
-    r"subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
+#: Elements that a new one ends, as their end tags may be left out, and the elements that this doesn't reach beyond.
+ENDED = {
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    "dt": ({"dt", "dd"}, {"dl"}),
+    "dd": ({"dt", "dd"}, {"dl"}),
+    "option": ({"option"}, {"select"}),
+    "tr": ({"tr", "td", "th"}, {"table"}),
+    "td": ({"td", "th"}, {"tr", "table"}),
+    "th": ({"td", "th"}, {"tr", "table"}),
+}
+#: What a paragraph doesn't reach beyond; any other block ends it.
+PARAGRAPH = ({"p"}, {"td", "th", "table", "button", "caption"})
+#: Names that mark an element as no part of an article, as one of its classes, its id or its role.
+OTHER_NAMES = frozenset(
+    "ad ads advert adverts advertisement advertisements advertising banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie "
+    "cookies consent disqus footer menu nav navbar navigation newsletter notice notices popup promo related replies share sharing sidebar social "
+    "sponsored subscribe toolbar widget".split()
 )
+#: What such a name may be followed by, as in `share-buttons`.  With any other word it names something else, as `social-impact` does.
+NEUTRAL = frozenset("area bar block box button buttons container content inner item items links list outer section slot unit wrap wrapper".split())
+NEGATED = frozenset("has no with without".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+
+def names_other(value: str) -> bool:
+    """Whether a class, id or role says that an element is no part of an article."""
+    for name in value.lower().split():
+        words = [x for x in re.split("[-_]+", name) if x]
+        while len(words) > 1 and words[-1] in NEUTRAL:
+            words.pop()
+        if words and words[-1] in OTHER_NAMES and words[0] not in NEGATED:
+            return True
+    return False
 
 
 @dataclass
@@ -79,6 +105,15 @@ class PageLines(HTMLParser):
             self.lines.pop()
         self.lines.append(Line(tuple(number for tag, number, _ in self.open if tag in HOLDERS)))
 
+    def _end(self, tags: set[str], within: set[str]) -> None:
+        """Ends the innermost open element of ``tags``, unless one of ``within`` is open inside it."""
+        for at in range(len(self.open) - 1, -1, -1):
+            if self.open[at][0] in tags:
+                del self.open[at:]
+                return
+            if self.open[at][0] in within:
+                return
+
     def _counts(self) -> bool:
         return not self.open or self.open[-1][2]
 
@@ -90,15 +125,20 @@ class PageLines(HTMLParser):
             return
         if tag in BLOCKS or tag in OTHER:
             self.number += 1
-            named = tag not in ("body", "article", "main") and any(k in ("class", "id", "role") and v and OTHER_NAMES.search(v) for k, v in attrs)
-            if tag in HOLDERS or tag in OTHER or named:
-                self.open.append((tag, self.number, self._counts() and tag not in OTHER and not named))
-                if tag in ("article", "main"):
-                    self.articles.add(self.number)
-                if tag in CELLS:
-                    self.cells.add(self.number)
-                if tag in LISTS:
-                    self.lists.add(self.number)
+            if tag in BLOCKS:
+                self._end(*PARAGRAPH)
+            if tag in ENDED:
+                self._end(*ENDED[tag])
+                if tag == "tr":
+                    self._end(*ENDED[tag])  # the row, once its last cell has ended
+            named = tag not in ("body", "article", "main", *HEADINGS) and any(k in ("class", "id", "role") and v and names_other(v) for k, v in attrs)
+            self.open.append((tag, self.number, self._counts() and tag not in OTHER and not named))
+            if tag in ("article", "main"):
+                self.articles.add(self.number)
+            if tag in CELLS:
+                self.cells.add(self.number)
+            if tag in LISTS:
+                self.lists.add(self.number)
             self._new_line()
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
