@@ -31,7 +31,8 @@ def test_windows_are_found_wherever_they_occur(spark):
     for pass_bytes in (32_000_000, 40):  # one pass, and several
         found = {r["doc_id"]: ([tuple(x) for x in r["hit_spans"]], r["item_ids"]) for r in find_benchmark_windows(docs, benchmark, pass_bytes=pass_bytes).collect()}
         assert found == {1: ([(1, 15)], ["1"]), 2: ([], []), 3: ([(0, 6)], ["20"]), 4: ([], []), 5: ([], []), 6: ([(0, 3)], []), 7: ([(0, 10)], ["1"])}
-    assert {r["doc_id"] for r in drop_contaminated(docs, benchmark).collect()} == {2, 4, 5}
+    assert {r["doc_id"] for r in drop_contaminated(docs, benchmark, least_words=1).collect()} == {2, 4, 5}
+    assert {r["doc_id"] for r in drop_contaminated(docs, benchmark).collect()} == {2, 3, 4, 5, 6}
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(texts)
 
 

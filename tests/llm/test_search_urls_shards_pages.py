@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickframe.llm import vector_search
 from tickframe.llm.page_text import extract_page_text, main_text
-from tickframe.llm.shards import even_tree, number_slots, shard_of, with_new_region
+from tickframe.llm.shards import Shard, even_tree, number_slots, shard_of, with_new_region
 from tickframe.llm.url_filter import judge_urls
 
 
@@ -114,3 +114,22 @@ def test_a_very_long_page_is_read_to_its_end():
     page = "<body><div class='nav'>Home</div><div>" + f"<p>{LONG}" * 20_000 + "<p>The end."
     text = main_text(page).split("\n")
     assert (len(text), text[-1]) == (20_001, "The end.")
+
+
+def test_racks_of_one_name_in_two_regions_and_shards_without_weight(spark):
+    tree = [Shard(f"region-{n // 4}", f"rack-{n // 2 % 2}", n) for n in range(8)]
+    lower = [shard._replace(weight=0.2 if shard.number == 2 else 1.0) for shard in tree]
+    closed = [shard._replace(weight=0.0 if shard.number == 2 else 1.0) for shard in tree]
+    placed = spark.range(4000).select(*[shard_of(F.col("id"), x).alias(name) for name, x in (("old", tree), ("lower", lower), ("closed", closed))]).collect()
+    assert {row["old"] for row in placed} == set(range(8))
+    assert not any(row["old"] // 4 == 1 and row["lower"] != row["old"] for row in placed)
+    assert not any(row["old"] in (0, 1) and row["lower"] in (0, 1) and row["lower"] != row["old"] for row in placed)
+    assert 2 not in {row["closed"] for row in placed}
+
+
+def test_rules_without_a_path_in_several_passes(spark):
+    rules = spark.createDataFrame([("com", "", "block"), ("a.com", "/x", "allow"), ("org", "", "block")], "host string, path string, verdict string")
+    urls = spark.createDataFrame([("http://b.com",), ("http://a.com/x",), ("http://a.com/y",), ("http://c.org/",), ("http://d.net",)], "url string")
+    for sweep_rules in (1000, 1):
+        judged = {row["url"]: (row["rule"], row["verdict"]) for row in judge_urls(urls, rules, sweep_rules=sweep_rules).collect()}
+        assert judged == {"http://b.com": ("com", "block"), "http://a.com/x": ("a.com/x", "allow"), "http://a.com/y": ("com", "block"), "http://c.org/": ("org", "block"), "http://d.net": (None, "allow")}

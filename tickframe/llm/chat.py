@@ -102,11 +102,12 @@ def format_conversations(conversations: DataFrame, tokenizer: str | None = None)
             for rows in turns.to_pylist():
                 text, spans = render([(x["role"], x["text"]) for x in rows])
                 encoded = encoder.encode(text, add_special_tokens=False)
+                offsets = encoded.offsets  # a new list at each use
                 mask, covered = [0] * len(encoded.ids), []
-                for tokens in tokens_within(encoded.offsets, spans):
+                for tokens in tokens_within(offsets, spans):
                     if tokens:
                         mask[tokens.start : tokens.stop] = [1] * len(tokens)
-                        covered.append({"start": encoded.offsets[tokens[0]][0], "end": encoded.offsets[tokens[-1]][1]})
+                        covered.append({"start": offsets[tokens[0]][0], "end": offsets[tokens[-1]][1]})
                 for column, value in zip(out, (text, encoded.ids, mask, covered), strict=True):
                     column.append(value)
             return out

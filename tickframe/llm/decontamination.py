@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from tickframe.llm.rows import add_columns, sha256_hex
+from tickframe.llm.rows import add_columns, sha256_hex, written
 
 WINDOW_WORDS = 10
-#: Bytes of item texts whose windows one pass of the search holds in a Python worker.
-PASS_BYTES = 32_000_000
+#: Bytes of item texts whose windows one pass of the search holds in a Python worker, in about 130 times the room.
+PASS_BYTES = 4_000_000
 
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 _SPAN = StructType([StructField("start", LongType()), StructField("end", LongType())])
@@ -72,12 +72,12 @@ class WindowSearch:
             end += 1
 
 
-def item_windows(items: Iterable[tuple[str | None, bytes]], size: int) -> dict[tuple[bytes, ...], set[str]]:
+def item_windows(items: Iterable[tuple[str | None, bytes]], size: int, least: int = 1) -> dict[tuple[bytes, ...], set[str]]:
     """Every run of ``size`` words of each item, with the ids of its items; a shorter item is one window."""
     found = defaultdict(set)
     for item_id, text in items:
         words = words_of(text)
-        for start in range(max(1, len(words) - size + 1) if words else 0):
+        for start in range(max(1, len(words) - size + 1) if len(words) >= max(least, 1) else 0):
             found[tuple(words[start : start + size])].add(item_id)
     return dict(found)
 
@@ -100,6 +100,7 @@ def find_benchmark_windows(
     item_text: str = "text",
     window_words: int = WINDOW_WORDS,
     pass_bytes: int = PASS_BYTES,
+    least_words: int = 1,
 ) -> DataFrame:
     """``docs`` with the windows of ``benchmark`` items that occur in them.
 
@@ -109,7 +110,7 @@ def find_benchmark_windows(
     findings are merged, so no worker holds more than one pass's windows.
 
     Null and empty texts have no words and no hits.  An item without words or text has
-    no window.  Rows of an item that occurs twice count as one item.  Hits of an item
+    no window, nor has one with fewer than ``least_words``.  Rows of an item that occurs twice count as one item.  Hits of an item
     with a null id are marked but name no item.
     """
     spark = docs.sparkSession
@@ -124,8 +125,10 @@ def find_benchmark_windows(
         }
     )
     for number in range(passes):
+        if number:
+            found = written(found, "searched-documents")  # so that the workers of one pass are gone before the next
         part = items.where(F.pmod(F.xxhash64("item", "words"), F.lit(passes)) == number)
-        windows = spark.sparkContext.broadcast(item_windows(((r[0], bytes(r[1])) for r in part.toLocalIterator()), window_words))
+        windows = spark.sparkContext.broadcast(item_windows(((r[0], bytes(r[1])) for r in part.toLocalIterator()), window_words, least_words))
 
         def start(windows=windows):
             by_length = defaultdict(list)
@@ -153,9 +156,12 @@ def find_benchmark_windows(
     return found
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` in which no benchmark window occurs, with their own columns."""
-    marked = find_benchmark_windows(docs.select(F.struct("*").alias("row"), F.col("text").alias("searched")), benchmark, text="searched")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least_words: int = WINDOW_WORDS) -> DataFrame:
+    """The rows of ``docs`` in which no benchmark window occurs, with their own columns.
+
+    Items with fewer than ``least_words`` are too short to be evidence of a leak.
+    """
+    marked = find_benchmark_windows(docs.select(F.struct("*").alias("row"), F.col("text").alias("searched")), benchmark, text="searched", least_words=least_words)
     return marked.where(F.size("hit_spans") == 0).select("row.*")
 
 

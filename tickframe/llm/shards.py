@@ -39,25 +39,34 @@ def with_new_region(tree: list[Shard], weight: float = 1.0) -> list[Shard]:
 
 
 def _child(key: Column, parent: Column, children: dict[str, dict[str, float]]) -> Column:
-    """The child of ``parent`` with the least weighted draw for ``key``."""
-    arrays = [F.array(*[F.struct(F.lit(n).alias("name"), F.lit(float(w)).alias("weight")) for n, w in its.items()]) for its in children.values()]
+    """The path of the child of ``parent`` with the least weighted draw for ``key``."""
+
+    def struct(path: str, weight: float) -> Column:
+        return F.struct(F.lit(path).alias("path"), F.lit(path.rpartition("\0")[2]).alias("name"), F.lit(float(weight)).alias("weight"))
+
+    arrays = [F.array(*[struct(path, weight) for path, weight in its.items()]) for its in children.values()]
     known = F.create_map(*[x for name, array in zip(children, arrays, strict=True) for x in (F.lit(name), array)])
 
     def draw(child: Column) -> Column:
         bits = F.shiftrightunsigned(F.xxhash64(key, child["name"]), 11).cast("double")
-        return F.struct((-F.log((bits + 0.5) / float(2**53)) / child["weight"]).alias("draw"), child["name"].alias("name"))
+        return F.struct((-F.log((bits + 0.5) / float(2**53)) / child["weight"]).alias("draw"), child["path"].alias("path"))
 
-    return F.array_min(F.transform(F.element_at(known, parent), draw))["name"]
+    return F.array_min(F.transform(F.element_at(known, parent), draw))["path"]
 
 
 def shard_of(key: Column, tree: list[Shard]) -> Column:
-    """The number of the shard that ``key`` descends to; null is a key like any other."""
+    """The number of the shard that ``key`` descends to; null is a key like any other.
+
+    Racks are known by region and name.  A shard without weight gets no rows.
+    """
     regions, racks, shards = {"": {}}, {}, {}
     for shard in tree:
-        regions[""][shard.region] = regions[""].get(shard.region, 0) + shard.weight
-        racks.setdefault(shard.region, {}).setdefault(shard.rack, 0)
-        racks[shard.region][shard.rack] += shard.weight
-        shards.setdefault(shard.rack, {})[str(shard.number)] = shard.weight
+        if shard.weight > 0:
+            rack = f"{shard.region}\0{shard.rack}"
+            regions[""][shard.region] = regions[""].get(shard.region, 0) + shard.weight
+            racks.setdefault(shard.region, {}).setdefault(rack, 0)
+            racks[shard.region][rack] += shard.weight
+            shards.setdefault(rack, {})[str(shard.number)] = shard.weight
     at = F.lit("")
     for level in (regions, racks, shards):
         at = _child(key, at, level)

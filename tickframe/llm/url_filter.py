@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tickframe.llm.rows import add_columns, other_columns
+from tickframe.llm.rows import add_columns, other_columns, written
 
 #: Rules that one sweep holds in a Python worker, about 200 MB.
 SWEEP_RULES = 1_000_000
@@ -98,9 +98,12 @@ def judge_urls(
     passes = max(1, math.ceil(rules.count() / sweep_rules))
     key = F.concat(F.array_join(F.reverse(F.split("host", r"\.")), "."), F.lit("."))
     judged = urls.select(*other_columns(urls, ["host", "path", "rule", "verdict"]), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
-    judged = judged.withColumn("_key", key).sortWithinPartitions("_key")
+    judged = judged.withColumn("_key", key)
     judged = judged.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(default)})
     for number in range(passes):
+        if number:
+            judged = written(judged, "judged-urls")  # so that the workers of one pass are gone before the next
+        judged = judged.sortWithinPartitions("_key")
         part = rules.where(F.pmod(F.xxhash64("host"), F.lit(passes)) == number)
         listed = spark.sparkContext.broadcast([tuple(row) for row in part.toLocalIterator()])
 
@@ -111,7 +114,7 @@ def judge_urls(
                 out = [], []
                 for key, path, rule, verdict in zip(*(x.to_pylist() for x in (keys, paths, found, verdicts)), strict=True):
                     better, its = sweep.judge(key, path)
-                    if better is not None and (rule is None or (len(better), better.index("/")) > (len(rule), rule.index("/"))):
+                    if better is not None and (rule is None or (len(better), len(better.partition("/")[0])) > (len(rule), len(rule.partition("/")[0]))):
                         rule, verdict = better, its
                     out[0].append(rule)
                     out[1].append(verdict)
