@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,6 +123,7 @@ class WordTable:
 
     def __init__(self, words: np.ndarray, total: np.ndarray, spared: np.ndarray, continued: np.ndarray, taken: np.ndarray):
         self.taken = taken
+        self.known = words.astype(np.int32), total.astype(np.float32), spared.astype(np.float32), continued.astype(np.int32), taken
         self.total, self.spared, self.follows = (np.zeros(WORDS, np.float32) for _ in range(3))
         self.total[words], self.spared[words] = total, spared
         kinds = max(continued.sum(), 1)
@@ -131,6 +132,9 @@ class WordTable:
         self.any = (less.sum() / kinds if len(words) else 1.0) / WORDS
         self.follows += self.any
 
+    def __reduce__(self) -> tuple:
+        return WordTable, self.known  # only words that occur are sent
+
     def unseen(self, before: np.ndarray, word: np.ndarray, own_before: np.ndarray | int = 0, own_word: np.ndarray | int = 0) -> np.ndarray:
         """Logarithms of the probabilities of bigrams that don't occur.
 
@@ -173,13 +177,12 @@ def word_table(model: DataFrame) -> WordTable:
     return WordTable(*(table[name].to_numpy() for name in table.column_names), taken)
 
 
-def score_documents(docs: DataFrame, model: DataFrame, words: WordTable, shards: int) -> DataFrame:
+def score_documents(docs: DataFrame, model: DataFrame, known_words: Broadcast[WordTable], shards: int) -> DataFrame:
     """Per document of ``docs`` (key, language, text) with words: their number, its distinct bigrams and its surprise.
 
     ``surprise`` is the negative logarithm of the text's probability, and ``surprise_unseen`` what it
     is if the document's own words and bigrams are taken off the counts.
     """
-    known_words = docs.sparkSession.sparkContext.broadcast(words)
     names = ["shard", "piece", "owners", "bigrams", "own", "keys", "sums"]
 
     def deal(batches):
@@ -289,7 +292,7 @@ def classify_quality(
     if not learned.where(F.col("language") == ANY).isEmpty():
         texts = texts.withColumn("language", F.explode(F.array_distinct(F.array("language", F.lit(ANY)))))
     model = written(count_bigrams(texts, shards), "bigram-counts")
-    words = word_table(model)
+    words = docs.sparkSession.sparkContext.broadcast(word_table(model))
     scores = None
     for part in range(PARTS):
         docs.sparkSession.sparkContext._jvm.System.gc()  # lets go of the shuffle files of the part before
