@@ -59,12 +59,13 @@ def bigrams_of(text: str, language: str) -> np.ndarray:
 
 
 def packed(bigrams: np.ndarray) -> bytes:
-    return bigrams.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+    """Six bytes for each bigram: first the lowest bytes of all, last the highest, which compress well where bigrams are sorted."""
+    return bigrams.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :6].T.tobytes()
 
 
 def unpacked(data: bytes) -> np.ndarray:
     whole = np.zeros((len(data) // 6, 8), np.uint8)
-    whole[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    whole[:, :6] = np.frombuffer(data, np.uint8).reshape(6, -1).T
     return whole.view("<i8").ravel()
 
 
@@ -89,7 +90,7 @@ def count_bigrams(docs: DataFrame, shards: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], ["shard", "bigrams", "counts"])
 
     def add(table):
-        bigrams = unpacked(b"".join(table["bigrams"].to_pylist()))
+        bigrams = np.concatenate([unpacked(x) for x in table["bigrams"].to_pylist()])
         counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32).astype(np.int64)
         order = np.argsort(bigrams)
         bigrams = bigrams[order]
