@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["price_bars", "stored_bars", "bar_lines", "price_pages", "bar_messages", "watchlist", "excluded_days"]
+TABLES = ["price_bars", "stored_bars", "bar_lines", "price_pages", "bar_messages", "watchlist", "excluded_days", "listings", "exchange_holidays"]
 
 
 def duckdb_frame(root: str, sql: str) -> pd.DataFrame:

@@ -140,3 +140,20 @@ def symbols_per_day(landed: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per UTC day, an approximate count of distinct symbols with a landed bar (HyperLogLog++)."""
     days = landed.withColumn("day", F.to_date("ts"))
     return days.groupBy("day").agg(F.approx_count_distinct("symbol", rsd).alias("symbols"))
+
+
+def market_breadth(rows: DataFrame) -> DataFrame:
+    """Per UTC day of the indicator table: bars by the sign of ``daily_return``, its mean and exact median, and traded value.
+
+    Rows without a return count in ``n_bars`` only.  A day has one value per symbol, so its returns fit one aggregate.
+    """
+    change = F.col("daily_return")
+    return rows.groupBy(F.to_date("ts").alias("day")).agg(
+        F.count("*").alias("n_bars"),
+        F.count_if(change > 0).alias("advancing"),
+        F.count_if(change < 0).alias("declining"),
+        F.count_if(change == 0).alias("unchanged"),
+        F.avg(change).alias("mean_return"),
+        F.median(change).alias("median_return"),
+        F.sum(F.col("close") * F.col("volume")).alias("traded_value"),
+    )

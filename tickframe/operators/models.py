@@ -147,9 +147,13 @@ def _solve_batches(batches: Iterator[pd.DataFrame], keys: list[str], features: l
 def fit(train: DataFrame, keys: list[str], features: list[str] | None = None, label: str = LABEL) -> DataFrame:
     """Model table, one row per series: features, means, stddevs, coefficients, intercept, n_train."""
     features = features or FEATURES
-    ship_package(train.sparkSession)
-    m = moments(train, keys, features, label)
-    schema = MODEL if keys == ["symbol", "timeframe"] else _model_schema(train, keys)
+    return solve_moments(moments(train, keys, features, label), keys, features)
+
+
+def solve_moments(m: DataFrame, keys: list[str], features: list[str]) -> DataFrame:
+    """Model table from the rows of :func:`moments`."""
+    ship_package(m.sparkSession)
+    schema = MODEL if keys == ["symbol", "timeframe"] else _model_schema(m, keys)
     return m.mapInPandas(lambda it: _solve_batches(it, keys, features), schema=schema)
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tickframe.operators import analytics as ops
 from tickframe.operators.bars import landed_bars
+from tickframe.operators.context import with_earlier_daily
 from tickframe.operators.correlation import return_correlation as pairwise_correlation
-from tickframe.plans.common import BARS_SQL, INDICATORS_SQL, bars, segments, staged_bars
+from tickframe.plans.common import BARS_SQL, INDICATORS_SQL, bars, segments, stage, staged_bars
 from tickframe.sources.tables import read_table
 
 
@@ -159,3 +160,37 @@ SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS n_days,
 FROM r a JOIN r b ON a.day = b.day AND a.symbol < b.symbol
 GROUP BY ALL HAVING count(*) >= 60"""
 )
+
+
+def market_breadth(spark: SparkSession, root: str) -> DataFrame:
+    """Per trading day, over all daily series: rising and falling bars, mean and median return, traded value."""
+    return ops.market_breadth(segments(spark, root, "D1"))
+
+
+MARKET_BREADTH_SQL = (
+    INDICATORS_SQL
+    + """
+SELECT CAST(ts AS DATE) AS day, count(*) AS n_bars,
+       count(*) FILTER (daily_return > 0) AS advancing, count(*) FILTER (daily_return < 0) AS declining,
+       count(*) FILTER (daily_return = 0) AS unchanged,
+       avg(daily_return) AS mean_return, median(daily_return) AS median_return, sum(close * volume) AS traded_value
+FROM ind WHERE timeframe = 'D1' GROUP BY 1"""
+)
+
+
+def intraday_with_daily_context(spark: SparkSession, root: str) -> DataFrame:
+    """Each intraday bar with the latest daily indicators known before its day."""
+    rows = stage(spark, segments(spark, root), "segments")
+    intraday = rows.where("timeframe in ('H1', 'S1')").select("symbol", "timeframe", "ts", "close")
+    return with_earlier_daily(intraday, rows.where("timeframe = 'D1'"), ["close", "sma", "rsi"])
+
+
+INTRADAY_WITH_DAILY_CONTEXT_SQL = (
+    INDICATORS_SQL
+    + """,
+d AS (SELECT symbol, ts, close, sma, rsi, CAST(ts AS DATE) + 1 AS known FROM ind WHERE timeframe = 'D1'),
+latest AS (SELECT symbol, known, max_by(struct_pack(ts := ts, close := close, sma := sma, rsi := rsi), ts) AS bar FROM d GROUP BY ALL),
+fine AS (SELECT symbol, timeframe, ts, close, CAST(ts AS DATE) AS day FROM ind WHERE timeframe IN ('H1', 'S1'))
+SELECT f.symbol, f.timeframe, f.ts, f.close, bar.ts AS daily_ts, bar.close AS daily_close, bar.sma AS daily_sma, bar.rsi AS daily_rsi
+FROM fine f ASOF LEFT JOIN latest l ON f.symbol = l.symbol AND f.day >= l.known"""
+)

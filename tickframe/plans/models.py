@@ -10,9 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tickframe.operators import models as ops
+from tickframe.operators.bars import dedup_bars, landed_bars
+from tickframe.operators.indicators import indicator_segments
 from tickframe.operators.series import ahead
+from tickframe.operators.walk_forward import walk_forward
 from tickframe.plans.common import INDICATORS_SQL, historic, segments, stage
 from tickframe.schema import FEATURES, LABEL, MODEL, SERIES_KEYS
 from tickframe.session import work_location
@@ -193,3 +197,33 @@ def next_bar_forecast(spark: SparkSession, root: str, horizon: int = 1) -> DataF
         "mae",
         "r2",
     )
+
+
+def walk_forward_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next-bar forecasts of daily series judged year by year, by models of earlier years, beside the naive forecast."""
+    daily = stage(spark, segments(spark, root, "D1"), "segments")
+    rows = ahead(daily, SERIES_KEYS, lambda w: {"label": F.lag("close", 1).over(w), "label_ts": F.lag("ts", 1).over(w)}, halo=1)
+    return walk_forward(stage(spark, ops.complete_rows(rows, FEATURES, "label"), "forecast-rows"), ["symbol"])
+
+
+#: A model in a lasting store: also the complete rows behind it, the latest of these, and the run that wrote it.
+STORED_MODEL = StructType([*MODEL, StructField("n_rows", LongType()), StructField("data_end", TimestampType()), StructField("run", StringType())])
+
+
+def train_into_store(spark: SparkSession, price_bars: DataFrame, store: str, run: str, symbols: DataFrame | None = None) -> DataFrame:
+    """Train a model per series of ``price_bars`` and put it into the store at ``store``; returns all models there.
+
+    With ``symbols`` (symbol, in upper case), only their series are read and trained.  Models that
+    this run doesn't write stay as they are, also those of series that are too short now.
+    """
+    bars = dedup_bars(landed_bars(price_bars))
+    if symbols is not None:
+        listed = symbols.select(F.col("symbol").alias("_listed")).distinct()
+        bars = bars.join(listed, F.upper("symbol") == F.col("_listed"), "left_semi")
+    rows = indicator_segments(stage(spark, bars, "clean-bars")).where(F.col("segment") == "historic")
+    rows = ops.gated(ops.complete_rows(rows), SERIES_KEYS).withColumn("side", ops.side_of([F.col(c) for c in KEY]))
+    rows = stage(spark, rows, "model-rows")
+    behind = rows.groupBy(*SERIES_KEYS).agg(F.count("*").alias("n_rows"), F.max("ts").alias("data_end"))
+    models = ops.fit(rows.where(F.col("side") == "train"), SERIES_KEYS).join(behind, SERIES_KEYS).withColumn("run", F.lit(run))
+    save_models(models, store)
+    return spark.read.schema(STORED_MODEL).parquet(store).select(*STORED_MODEL.names)

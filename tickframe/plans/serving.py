@@ -126,6 +126,23 @@ def declare_table(spark: SparkSession, database: str, table: str, location: str)
     return name
 
 
+def declare_daily_history(spark: SparkSession, name: str, batch: str, stream: str) -> str:
+    """Declare ``name`` (database.view) over the daily bars at ``batch``, and those at ``stream`` for days that ``batch`` lacks.
+
+    The view reads the files at both locations when it is queried.  Safe to run any number of times.
+    """
+    database = name.split(".")[0]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{checkpoint_root(spark)}/tickframe/catalog/{database}.db'")
+    columns = ", ".join(["symbol", "day", *PRICES])
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {name} AS "
+        f"SELECT {columns}, 'batch' AS source FROM parquet.`{batch}` UNION ALL "
+        f"SELECT {columns}, 'stream' AS source FROM parquet.`{stream}` s "
+        f"WHERE NOT EXISTS (SELECT 1 FROM parquet.`{batch}` b WHERE b.symbol = s.symbol AND b.day = s.day)"
+    )
+    return name
+
+
 def register_served_table(spark: SparkSession, root: str) -> DataFrame:
     """Publish the dataset of ``root`` and declare it as ``market.indicators_<input>`` for SQL clients."""
     source = _stable_location(spark, "indicators", root)
