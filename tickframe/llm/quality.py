@@ -43,7 +43,7 @@ WORDS = 1 << WORD_BITS
 #: Trusted characters whose bigrams a shard counts.
 SHARD_CHARS, LEAST_SHARDS = 16_000_000, 16
 #: Documents are dealt to the shards a part at a time, so that shuffle files hold only a part of their bigrams.
-PARTS = 8
+PARTS = 16
 ANY = ""
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
