@@ -17,6 +17,8 @@ all trusted documents.  Neither its counts nor the documents' bigrams have to fi
 
 from __future__ import annotations
 
+import pickle
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -124,7 +126,9 @@ class WordTable:
 
     def __init__(self, words: np.ndarray, total: np.ndarray, spared: np.ndarray, continued: np.ndarray, taken: np.ndarray):
         self.taken = taken
-        self.known = words.astype(np.int32), total.astype(np.float32), spared.astype(np.float32), continued.astype(np.int32), taken
+        order = np.argsort(words)
+        columns = np.diff(words[order], prepend=0).astype(np.int32), total[order].astype(np.float32), spared[order].astype(np.float32), continued[order].astype(np.int32)
+        self.known = *columns, taken
         self.total, self.spared, self.follows = (np.zeros(WORDS, np.float32) for _ in range(3))
         self.total[words], self.spared[words] = total, spared
         kinds = max(continued.sum(), 1)
@@ -134,7 +138,13 @@ class WordTable:
         self.follows += self.any
 
     def __reduce__(self) -> tuple:
-        return WordTable, self.known  # only words that occur are sent
+        """Sends only words that occur, compressed, as every executor keeps a copy on its disk."""
+        return WordTable.restored, (zlib.compress(pickle.dumps(self.known), 1),)
+
+    @classmethod
+    def restored(cls, data: bytes) -> WordTable:
+        steps, *columns = pickle.loads(zlib.decompress(data))
+        return cls(np.cumsum(steps), *columns)
 
     def unseen(self, before: np.ndarray, word: np.ndarray, own_before: np.ndarray | int = 0, own_word: np.ndarray | int = 0) -> np.ndarray:
         """Logarithms of the probabilities of bigrams that don't occur.
