@@ -51,9 +51,9 @@ def _bars(spark, series):
     return spark.createDataFrame(rows, BAR)
 
 
-@pytest.mark.parametrize("rows_per_chunk", [1_000_000, 2])
-def test_golden_indicator_table(spark, rows_per_chunk):
-    out = indicator_segments(_bars(spark, {"AAA": AAA, "BBB": BBB}), rows_per_chunk=rows_per_chunk).collect()
+@pytest.mark.parametrize("chunk_days", [183, 2])
+def test_golden_indicator_table(spark, chunk_days):
+    out = indicator_segments(_bars(spark, {"AAA": AAA, "BBB": BBB}), chunk_days=chunk_days).collect()
     assert len(out) == len(EXPECTED)
     cols = ["price_change", "daily_return", "log_return", "vma", "vol_change", "tr", "sma", "rsi", "is_weekday", "segment"]
     for r in out:

@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.oracle import assert_same
+from tests.oracle import assert_same, duckdb_frame
 from tickframe.operators import models as ops
 from tickframe.plans import models as jobs
+from tickframe.plans.common import INDICATORS_SQL
 from tickframe.schema import FEATURES
 
 KEYS = ["symbol", "timeframe"]
@@ -90,8 +91,27 @@ def test_saved_models_predict_the_same(spark, sf0001):
     assert joined.where(F.abs(F.col("prediction") - F.col("p2")) > 1e-9).count() == 0
 
 
-def test_training_and_forecast_jobs_run(spark, sf0001):
+def test_training_job_runs(spark, sf0001):
     out = jobs.train_symbol_models(spark, sf0001).collect()
     assert out and all(r["n_train"] + r["n_test"] >= 30 for r in out)
-    fc = jobs.next_bar_forecast(spark, sf0001).collect()
-    assert all(r["n_train"] >= 30 for r in fc)
+
+
+def test_next_bar_forecast_equals_a_direct_fit(spark, sf0001):
+    bars = duckdb_frame(sf0001, INDICATORS_SQL + "SELECT * FROM ind ORDER BY symbol, timeframe, ts")
+    wanted = {}
+    for key, series in bars.groupby(KEYS):
+        n = len(series)
+        values = series[[*FEATURES, "close"]].astype(float).to_numpy()
+        x, y = values[:-1, :-1], values[1:, -1]
+        complete = ~(np.isnan(x).any(axis=1) | np.isnan(y))
+        at, split = np.arange(n - 1), int(np.floor(0.9 * n))
+        train, test = complete & (at + 1 < split), complete & (at >= split)
+        if train.sum() >= 30:
+            mean, deviation = x[train].mean(axis=0), x[train].std(axis=0, ddof=1)
+            design = np.column_stack([np.ones(n - 1), (x - mean) / np.where(deviation > 0, deviation, np.inf)])
+            error = design[test] @ np.linalg.lstsq(design[train], y[train], rcond=None)[0] - y[test]
+            wanted[key] = (int(train.sum()), int(test.sum()), np.sqrt(np.mean(error**2)), np.mean(abs(error)))
+    found = {(r["symbol"], r["timeframe"]): (r["n_train"], r["n_test"], r["rmse"], r["mae"]) for r in jobs.next_bar_forecast(spark, sf0001).collect()}
+    assert set(found) == set(wanted) and wanted
+    for key, row in found.items():
+        assert row == pytest.approx(wanted[key], rel=1e-5)

@@ -1,11 +1,13 @@
 """Physical plans keep the properties the jobs rely on at scale."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from tickframe.operators.analytics import newest_bars
 from tickframe.operators.indicators import indicator_table
 from tickframe.plans import analytics
-from tickframe.plans.common import bars, staged_bars
+from tickframe.plans.common import bars
 from tickframe.plans.serving import read_segments, write_segments
 from tickframe.operators.indicators import indicator_segments
 from tickframe.session import work_location
@@ -27,12 +29,22 @@ def test_dedup_combines_before_the_shuffle(spark, sf0001):
 
 
 def test_indicator_plan_stays_in_the_jvm(spark, sf0001):
-    plan = _plan(indicator_table(staged_bars(spark, sf0001)))
+    plan = _plan(indicator_table(bars(spark, sf0001)))
     for python_node in ["ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas"]:
         assert python_node not in plan
     assert "Window" in plan
 
 
+def test_indicator_plan_is_the_same_for_every_size(spark, data_dir):
+    def steps(df):
+        return [re.sub(r"#\d+L?|\d+", "", line.split("[")[0]) for line in df._jdf.queryExecution().optimizedPlan().toString().splitlines()]
+
+    for job in (indicator_table, indicator_segments):
+        small, large = (steps(job(bars(spark, f"{data_dir}/{size}"))) for size in ("sf0.001", "sf0.1"))
+        assert small == large
+        assert any("Window" in step for step in small)
+
+
 def test_newest_bars_limit_before_the_shuffle(spark, sf0001):
     plan = _plan(newest_bars(bars(spark, sf0001), 8))
     assert "WindowGroupLimit" in plan and "Partial" in plan

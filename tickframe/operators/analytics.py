@@ -12,7 +12,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.operators.indicators import DEFAULT_WINDOW, indicator_frame
+from tickframe.operators.indicators import DEFAULT_WINDOW, with_indicators
 from tickframe.operators.series import over_series
 from tickframe.schema import SERIES_KEYS
 
@@ -31,7 +31,7 @@ def latest_indicators(bars: DataFrame, window: int = DEFAULT_WINDOW) -> DataFram
     those are kept before computing: the cost does not grow with the series length.
     """
     recent = newest_bars(bars, window + 1)
-    frame = indicator_frame(recent, window=window)
+    frame = with_indicators(recent, Window.partitionBy(*SERIES_KEYS).orderBy("ts"), window)
     newest = Window.partitionBy(*SERIES_KEYS).orderBy(F.col("ts").desc())
     return frame.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1).drop("_r")
 
@@ -65,7 +65,7 @@ def volume_spikes(bars: DataFrame, factor: float = 3.0, lookback: int = 7) -> Da
             "_seen": F.count("volume").over(prev),
         }
 
-    framed = over_series(bars, SERIES_KEYS, cols, halo=lookback)
+    framed = over_series(bars, SERIES_KEYS, cols, reach=lookback)
     prior = F.when((F.col("_seen") == lookback) & (F.col("_prior") > 0), F.col("_prior"))
     framed = framed.withColumn("prior", prior)
     return framed.where(F.col("volume") >= F.lit(factor) * F.col("prior")).select(

@@ -12,9 +12,7 @@ All frames count rows, not days, and are shorter at the start of a series:
   losses of close (a missing change counts as 0); null when the frame has no loss.
 
 The previous close is computed once and reused by every expression, so the whole
-table takes one sort per chunk and one window pass.  Series are cut into chunks
-with a halo (see :mod:`tickframe.operators.series`), so a hot series is spread over
-many tasks.
+table takes one sort per chunk and one window pass (see :mod:`tickframe.operators.series`).
 """
 
 from __future__ import annotations
@@ -23,17 +21,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickframe.functions import is_weekday
-from tickframe.operators.series import (
-    CHUNK,
-    DEFAULT_ROWS_PER_CHUNK,
-    HALO,
-    assign_chunks,
-    chunk_offsets,
-    fits_one_chunk,
-    series_summary,
-    with_halo,
-)
-from tickframe.schema import INDICATORS, PRICES, SERIES_KEYS
+from tickframe.operators.series import CHUNK, CHUNK_DAYS, COPY, chunk_positions, in_chunks, with_earlier_rows
+from tickframe.schema import FEATURES, INDICATORS, LABEL, PRICES, SERIES_KEYS
 
 DEFAULT_WINDOW = 7
 
@@ -68,58 +57,39 @@ def indicator_columns(w: WindowSpec, window: int = DEFAULT_WINDOW) -> dict[str,
     }
 
 
+def with_indicators(bars: DataFrame, w: WindowSpec, window: int = DEFAULT_WINDOW) -> DataFrame:
+    """``bars`` with ``pc``, ``pv``, the eight indicators, ``average_gain``, ``average_loss`` and ``is_weekday`` over ``w``."""
+    columns = {**indicator_columns(w, window), "is_weekday": is_weekday(F.col("ts"))}
+    return bars.select("*", *[c.alias(n) for n, c in previous_values(w).items()]).select("*", *[c.alias(n) for n, c in columns.items()])
+
+
 def indicator_frame(
     bars: DataFrame,
     *,
     keys: list[str] | None = None,
     window: int = DEFAULT_WINDOW,
-    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+    chunk_days: int = CHUNK_DAYS,
     extra: list[str] | None = None,
     with_index: bool = False,
+    horizon: int = 0,
 ) -> DataFrame:
-    """Bars with ``pc``, ``pv``, the eight indicators, ``average_gain``/``average_loss``
-    and ``is_weekday``; with ``with_index``, also ``idx`` (0-based position) and ``n``
-    (bars in the series).
+    """Bars with all columns of :func:`with_indicators`.
 
-    ``bars`` holds one row per (keys, ts) with open, high, low, close and volume.
+    ``bars`` holds one row per (keys, ts) with open, high, low, close and volume.  With
+    ``with_index``, also ``idx`` (0-based position) and ``n`` (bars in the series).  With a
+    ``horizon``, also ``before``: time, close and features of the bar that many bars earlier.
     """
     keys = keys or SERIES_KEYS
-    extra = extra or []
-    summary = series_summary(bars, keys)
-    if fits_one_chunk(summary, rows_per_chunk):
-        return _unchunked(bars, keys, window, extra, with_index)
-    chunked = assign_chunks(bars, keys, "ts", rows_per_chunk, summary=summary)
-    padded = with_halo(chunked, keys, "ts", halo=window)
+    chunked = in_chunks(bars.select(*keys, "ts", *PRICES, *(extra or [])), chunk_days)
     w = Window.partitionBy(*keys, CHUNK).orderBy("ts")
-
-    base = padded.select(*keys, "ts", *PRICES, *extra, CHUNK, HALO, *[c.alias(n) for n, c in previous_values(w).items()])
-    cols = indicator_columns(w, window)
-    selected = [*keys, "ts", *PRICES, *extra, CHUNK, HALO, "pc", "pv", *[c.alias(n) for n, c in cols.items()]]
-    if with_index:
-        seen = F.sum(F.when(~F.col(HALO), 1).otherwise(0)).over(w.rowsBetween(Window.unboundedPreceding, 0))
-        selected.append((seen - 1).cast("long").alias("_local_idx"))
-    out = base.select(*selected).where(~F.col(HALO)).withColumn("is_weekday", is_weekday(F.col("ts")))
-    if with_index:
-        offsets = chunk_offsets(chunked, keys)
-        out = (
-            out.join(offsets, [*keys, CHUNK])
-            .withColumn("idx", F.col("_offset") + F.col("_local_idx"))
-            .withColumnRenamed("_n", "n")
-            .drop("_offset", "_local_idx")
-        )
-    return out.drop(HALO, CHUNK)
-
-
-def _unchunked(bars: DataFrame, keys: list[str], window: int, extra: list[str], with_index: bool) -> DataFrame:
-    """The same columns with one window partition per series (every series fits one chunk)."""
-    w = Window.partitionBy(*keys).orderBy("ts")
-    base = bars.select(*keys, "ts", *PRICES, *extra, *[c.alias(n) for n, c in previous_values(w).items()])
-    cols = indicator_columns(w, window)
-    selected = [*keys, "ts", *PRICES, *extra, "pc", "pv", *[c.alias(n) for n, c in cols.items()]]
-    if with_index:
-        selected.append((F.row_number().over(w) - 1).cast("long").alias("idx"))
-        selected.append(F.count(F.lit(1)).over(Window.partitionBy(*keys)).cast("long").alias("n"))
-    return base.select(*selected).withColumn("is_weekday", is_weekday(F.col("ts")))
+    out = with_indicators(with_earlier_rows(chunked, keys, window + horizon), w, window)
+    if horizon:
+        out = out.withColumn("before", F.lag(F.struct("ts", LABEL, *FEATURES), horizon).over(w))
+    if not with_index:
+        return out.where(~F.col(COPY)).drop(COPY, CHUNK)
+    seen = F.count_if(~F.col(COPY)).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    out = out.withColumn("_seen", seen).where(~F.col(COPY)).join(chunk_positions(chunked, keys), [*keys, CHUNK])
+    return out.withColumn("idx", F.col("_earlier") + F.col("_seen") - 1).drop(COPY, CHUNK, "_seen", "_earlier", "_later")
 
 
 def historic_length(n: Column, share: float = 0.9) -> Column:
@@ -144,3 +114,20 @@ def indicator_segments(bars: DataFrame, share: float = 0.9, **kwargs) -> DataFra
     keys = kwargs.get("keys") or SERIES_KEYS
     frame = indicator_frame(bars, with_index=True, **kwargs)
     return frame.select(*keys, "ts", *PRICES, *INDICATORS, "is_weekday", segment_of(F.col("idx"), F.col("n"), share).alias("segment"))
+
+
+def forecast_rows(bars: DataFrame, horizon: int = 1, share: float = 0.9, **kwargs) -> DataFrame:
+    """Each bar with a later one ``horizon`` bars on, whose close is the ``label``.
+
+    Columns: keys, ts, close, the features, segment; label, label_ts and label_segment of the later bar.
+    """
+    keys = kwargs.get("keys") or SERIES_KEYS
+    frame = indicator_frame(bars, with_index=True, horizon=horizon, **kwargs).where(F.col("before").isNotNull())
+    return frame.select(
+        *keys,
+        "before.*",
+        segment_of(F.col("idx") - horizon, F.col("n"), share).alias("segment"),
+        F.col(LABEL).alias("label"),
+        F.col("ts").alias("label_ts"),
+        segment_of(F.col("idx"), F.col("n"), share).alias("label_segment"),
+    )

@@ -1,14 +1,10 @@
-"""Ordered per-series computations that never put a whole series in one task.
+"""Windows over long series, in chunks that separate tasks compute.
 
-Indicators look back a fixed number of bars (7 at most), so a series can be cut
-into time chunks and each chunk computed on its own, provided it also sees the
-last few bars before it (its *halo*).  Chunk widths adapt to each series: a small
-per-series summary (bar count, first and last time) sets the width so that a chunk
-holds about ``rows_per_chunk`` bars on average.  A series with fewer bars is one
-chunk; one series holding a third of all rows is spread over many tasks.
-
-The chunk of a bar depends only on its series' summary and its time, so it is the
-same on every run and after any task retry.
+Indicators look back a fixed number of bars, so a series can be cut by time into chunks of
+``CHUNK_DAYS``, each of which also gets copies of the last bars before it.  The chunk of a bar
+depends on its time alone: no job has to count bars first, and the plan is the same for every
+amount of data.  A chunk of daily bars holds about 125, one of one-second bars at most 16 million,
+so a series that holds a third of all rows is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -16,192 +12,46 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_CHUNK = 1_000_000
+CHUNK_DAYS = 183
 
-HALO = "_halo"
 CHUNK = "_chunk"
+COPY = "_copy"
 
 
-def series_summary(df: DataFrame, keys: list[str], order: str = "ts") -> DataFrame:
-    """One row per series: bar count (``_n``) and first and last time in microseconds."""
-    us = F.unix_micros(F.col(order))
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(us).alias("_t0"), F.max(us).alias("_t1"))
-
-
-def fits_one_chunk(summary: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> bool:
-    """Whether every series has at most ``rows_per_chunk`` bars (one small aggregate, collected).
-
-    When it holds, plain per-series windows give the same result as the chunked plan
-    with fewer stages; when one series is larger, the chunked plan spreads it.
-    """
-    longest = summary.agg(F.max("_n")).collect()[0][0]
-    return longest is None or longest <= rows_per_chunk
-
-
-def assign_chunks(
-    df: DataFrame,
-    keys: list[str],
-    order: str = "ts",
-    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-    reverse: bool = False,
-    summary: DataFrame | None = None,
-    refinements: int = 3,
-) -> DataFrame:
-    """``df`` with a chunk key per row, ordered like time within each series.
-
-    First level: equal time spans per series, sized from its average density for
-    ``rows_per_chunk`` rows.  Then, up to ``refinements`` times, a chunk that still
-    holds more rows (a burst of bars in a short time) is cut into equal spans sized
-    from its own count.  The key is the struct of the level numbers; with ``reverse``
-    they are negated, so the order runs backwards in time.
-
-    The per-series and per-chunk counts are small tables joined back by key (Spark
-    broadcasts them when their measured size allows, and splits a skewed key otherwise).
-    """
-    us = F.unix_micros(F.col(order))
-    stats = summary if summary is not None else series_summary(df, keys, order)
-    span = F.col("_t1") - F.col("_t0")
-    # A series of at most rows_per_chunk bars is one chunk; a longer one gets a width below its span.
-    scaled = F.floor(span.cast("double") / F.col("_n") * F.lit(float(rows_per_chunk))).cast("long")
-    width = F.when(F.col("_n") <= rows_per_chunk, span + F.lit(1)).otherwise(scaled + F.lit(1))
-    stats = stats.select(*keys, F.col("_t0").alias("_base"), width.alias("_w"))
-    rows = df.join(stats, keys)
-    levels: list[str] = []
-    for level in range(refinements + 1):
-        name = f"_c{level}"
-        rows = rows.withColumn(name, F.floor((us - F.col("_base")) / F.col("_w")).cast("long"))
-        rows = rows.withColumn("_base", F.col("_base") + F.col(name) * F.col("_w"))
-        levels.append(name)
-        if level == refinements:
-            break
-        counts = rows.groupBy(*keys, *levels, "_w").agg(F.count(F.lit(1)).alias("_cn"))
-        finer = F.floor(F.col("_w").cast("double") / F.col("_cn") * F.lit(float(rows_per_chunk))).cast("long") + F.lit(1)
-        counts = counts.select(*keys, *levels, F.when(F.col("_cn") <= rows_per_chunk, F.col("_w")).otherwise(finer).alias("_w_next"))
-        rows = rows.join(counts, [*keys, *levels]).drop("_w").withColumnRenamed("_w_next", "_w")
-    sign = -1 if reverse else 1
-    key = F.struct(*[(F.col(c) * sign).alias(c.lstrip("_")) for c in levels])
-    return rows.withColumn(CHUNK, key).drop("_base", "_w", *levels)
-
-
-def with_halo(df: DataFrame, keys: list[str], order: str, halo: int) -> DataFrame:
-    """Rows of ``df`` (which has a chunk column) plus, for every chunk, copies of the
-    ``halo`` rows that precede the chunk in its series.
-
-    Copies carry ``_halo = true`` and the chunk they serve; original rows carry
-    ``_halo = false``.  A window partitioned by ``keys + [chunk]`` and ordered by
-    ``order`` then sees every row's ``halo`` predecessors; drop the copies after it.
-
-    Only the last ``halo`` rows of each chunk move: a top-k per chunk (computed
-    before any shuffle), then a small per-series ranking of those tails.
-    """
-    by_chunk_desc = Window.partitionBy(*keys, CHUNK).orderBy(F.col(order).desc())
-    tails = df.withColumn("_r", F.row_number().over(by_chunk_desc)).where(F.col("_r") <= halo).drop("_r")
-
-    # Tails numbered in time order within the series; chunk c needs the `halo`
-    # tail rows that end just before its own first tail row.
-    by_series = Window.partitionBy(*keys).orderBy(CHUNK, order)
-    tails = tails.withColumn("_pos", F.row_number().over(by_series))
-    ends = tails.groupBy(*keys, CHUNK).agg(F.max("_pos").alias("_end"))
-    ends = ends.withColumn("_prev_end", F.lag("_end").over(Window.partitionBy(*keys).orderBy(CHUNK)))
-    wanted = ends.where(F.col("_prev_end").isNotNull()).select(
-        *keys,
-        F.col(CHUNK).alias("_target"),
-        F.explode(F.sequence(F.greatest(F.lit(1), F.col("_prev_end") - halo + 1), F.col("_prev_end"))).alias("_pos"),
-    )
-    copies = (
-        tails.join(wanted, [*keys, "_pos"])
-        .drop("_pos", CHUNK)
-        .withColumnRenamed("_target", CHUNK)
-        .withColumn(HALO, F.lit(True))
-    )
-    return df.withColumn(HALO, F.lit(False)).unionByName(copies)
+def in_chunks(df: DataFrame, chunk_days: int = CHUNK_DAYS) -> DataFrame:
+    """``df`` with the number of each row's chunk, which grows with its time ``ts``."""
+    return df.withColumn(CHUNK, F.floor(F.unix_micros("ts") / F.lit(chunk_days * 86_400_000_000)))
 
 
-def chunk_offsets(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Per (series, chunk): rows in earlier chunks (``_offset``) and rows in the series (``_n``).
+def with_earlier_rows(chunked: DataFrame, keys: list[str], reach: int) -> DataFrame:
+    """``chunked`` and, for each chunk, copies of the ``reach`` rows before it in its series.
 
-    One row per chunk, so it stays small and is joined back cheaply.
+    Copies are marked in a column and carry the chunk that they serve.  Only the last ``reach`` rows
+    of a chunk can be copied, so these are found first, and all later steps see only them.
     """
-    counts = df.groupBy(*keys, CHUNK).agg(F.count(F.lit(1)).alias("_rows"))
-    earlier = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    return counts.select(
-        *keys,
-        CHUNK,
-        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).cast("long").alias("_offset"),
-        F.sum("_rows").over(Window.partitionBy(*keys)).cast("long").alias("_n"),
-    )
-
+    from_last = Window.partitionBy(*keys, CHUNK).orderBy(F.desc("ts"))
+    last = chunked.withColumn("_r", F.row_number().over(from_last)).where(F.col("_r") <= reach).drop("_r")
+    following = F.collect_set(CHUNK).over(Window.partitionBy(*keys).orderBy("ts").rowsBetween(1, reach))
+    served = last.withColumn("_following", following).withColumn("_served", F.explode(F.array_except("_following", F.array(CHUNK))))
+    copies = served.withColumn(CHUNK, F.col("_served")).select(chunked.columns)
+    return chunked.withColumn(COPY, F.lit(False)).unionByName(copies.withColumn(COPY, F.lit(True)))
 
-def over_series(
-    df: DataFrame,
-    keys: list[str],
-    columns,
-    *,
-    halo: int,
-    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-    order: str = "ts",
-) -> DataFrame:
-    """``df`` with extra columns computed by ``columns(w)`` over each series in time order.
 
-    ``columns`` receives the window (partitioned by series and chunk, ordered by
-    ``order``) and returns a dict of name to Column; every expression may look back
-    at most ``halo`` rows.  The result has the same rows as ``df``.
-    """
-    summary = series_summary(df, keys, order)
-    if fits_one_chunk(summary, rows_per_chunk):
-        w = Window.partitionBy(*keys).orderBy(order)
-        return df.select(*df.columns, *[c.alias(n) for n, c in columns(w).items()])
-    chunked = assign_chunks(df, keys, order, rows_per_chunk, summary=summary)
-    padded = with_halo(chunked, keys, order, halo=halo)
-    w = Window.partitionBy(*keys, CHUNK).orderBy(order)
-    added = columns(w)
-    out = padded.select(*df.columns, HALO, *[c.alias(n) for n, c in added.items()])
-    return out.where(~F.col(HALO)).drop(HALO)
+def chunk_positions(chunked: DataFrame, keys: list[str]) -> DataFrame:
+    """Per series and chunk: the rows of earlier chunks (``_earlier``), of later ones (``_later``) and of the series (``n``)."""
+    counts = chunked.groupBy(*keys, CHUNK).agg(F.count("*").alias("_rows"))
+    series = Window.partitionBy(*keys)
+    up_to_here = F.sum("_rows").over(series.orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, 0))
+    n = F.sum("_rows").over(series)
+    return counts.select(*keys, CHUNK, (up_to_here - F.col("_rows")).alias("_earlier"), (n - up_to_here).alias("_later"), n.alias("n"))
 
 
-def series_positions(df: DataFrame, keys: list[str], *, order: str = "ts", rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
-    """``df`` with ``idx`` (0-based position in time order within its series) and ``n`` (series length).
+def over_series(df: DataFrame, keys: list[str], columns, *, reach: int, chunk_days: int = CHUNK_DAYS) -> DataFrame:
+    """``df`` with the columns that ``columns(w)`` names, computed over each series in time order.
 
-    Positions come from a row number inside each chunk plus the rows of earlier
-    chunks, so no task ever sorts a whole hot series.
+    ``columns`` receives the window and returns a dict of name to Column; every expression may
+    look back at most ``reach`` rows.
     """
-    summary = series_summary(df, keys, order)
-    if fits_one_chunk(summary, rows_per_chunk):
-        w = Window.partitionBy(*keys).orderBy(order)
-        return df.withColumn("idx", (F.row_number().over(w) - 1).cast("long")).withColumn(
-            "n", F.count(F.lit(1)).over(Window.partitionBy(*keys)).cast("long")
-        )
-    chunked = assign_chunks(df, keys, order, rows_per_chunk, summary=summary)
-    local = F.row_number().over(Window.partitionBy(*keys, CHUNK).orderBy(order)) - 1
-    offsets = chunk_offsets(chunked, keys)
-    return (
-        chunked.withColumn("_local", local)
-        .join(offsets, [*keys, CHUNK])
-        .withColumn("idx", (F.col("_offset") + F.col("_local")).cast("long"))
-        .withColumnRenamed("_n", "n")
-        .select(*df.columns, "idx", "n")
-    )
-
-
-def ahead(
-    df: DataFrame,
-    keys: list[str],
-    columns,
-    *,
-    halo: int,
-    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-) -> DataFrame:
-    """Like :func:`over_series` but in reverse time order: ``columns(w)`` sees up to ``halo``
-    *later* rows through ``lag`` over ``w`` (so ``lag(c, h)`` is the value ``h`` bars ahead)."""
-    summary = series_summary(df, keys, "ts")
-    if fits_one_chunk(summary, rows_per_chunk):
-        w = Window.partitionBy(*keys).orderBy(F.col("ts").desc())
-        return df.select(*df.columns, *[c.alias(n) for n, c in columns(w).items()])
-    chunked = assign_chunks(df, keys, "ts", rows_per_chunk, reverse=True, summary=summary).withColumn(
-        "_rev", -F.unix_micros(F.col("ts"))
-    )
-    padded = with_halo(chunked, keys, "_rev", halo=halo)
-    w = Window.partitionBy(*keys, CHUNK).orderBy("_rev")
-    added = columns(w)
-    out = padded.select(*df.columns, HALO, *[c.alias(n) for n, c in added.items()])
-    return out.where(~F.col(HALO)).drop(HALO)
+    padded = with_earlier_rows(in_chunks(df, chunk_days), keys, reach)
+    added: dict[str, Column] = columns(Window.partitionBy(*keys, CHUNK).orderBy("ts"))
+    return padded.select(*df.columns, COPY, *[c.alias(name) for name, c in added.items()]).where(~F.col(COPY)).drop(COPY)

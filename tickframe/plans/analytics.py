@@ -9,7 +9,7 @@ from tickframe.operators import analytics as ops
 from tickframe.operators.bars import landed_bars
 from tickframe.operators.context import with_earlier_daily
 from tickframe.operators.correlation import return_correlation as pairwise_correlation
-from tickframe.plans.common import BARS_SQL, INDICATORS_SQL, bars, segments, stage, staged_bars
+from tickframe.plans.common import BARS_SQL, INDICATORS_SQL, bars, segments, stage
 from tickframe.sources.tables import read_table
 
 
@@ -62,7 +62,7 @@ QUALIFY position <= 10"""
 
 def volume_spikes(spark: SparkSession, root: str) -> DataFrame:
     """Bars trading at least three times the mean volume of their previous seven bars."""
-    return ops.volume_spikes(staged_bars(spark, root))
+    return ops.volume_spikes(bars(spark, root))
 
 
 VOLUME_SPIKES_SQL = (

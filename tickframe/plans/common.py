@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tickframe.operators.bars import daily_bars, dedup_bars, landed_bars
 from tickframe.operators.indicators import indicator_segments
-from tickframe.schema import BAR
 from tickframe.session import work_location
 from tickframe.sources.tables import read_table
 
@@ -20,21 +19,6 @@ def bars(spark: SparkSession, root: str) -> DataFrame:
     return dedup_bars(landed_bars(read_table(spark, root, "price_bars")))
 
 
-def staged_bars(spark: SparkSession, root: str, timeframe: str | None = None) -> DataFrame:
-    """De-duplicated bars, of one timeframe if given, written once to the shared work folder and read back.
-
-    The indicator plans read the clean bars several times (per-series summary, chunk
-    tails, chunk counts, the main window pass); staging them means the de-duplication
-    shuffle runs once and each pass reads only the Parquet columns it needs.
-    """
-    location = work_location(spark, "clean-bars")
-    wanted = bars(spark, root)
-    if timeframe is not None:
-        wanted = wanted.where(F.col("timeframe") == timeframe)
-    wanted.write.mode("overwrite").parquet(location)
-    return spark.read.schema(BAR).parquet(location)
-
-
 def stage(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once to a fresh folder in the shared work folder and read it back.
 
@@ -54,7 +38,8 @@ def daily_series(spark: SparkSession, root: str) -> DataFrame:
 
 def segments(spark: SparkSession, root: str, timeframe: str | None = None) -> DataFrame:
     """The segmented indicator table of ``<root>/price_bars``, of one timeframe if given."""
-    return indicator_segments(staged_bars(spark, root, timeframe))
+    wanted = bars(spark, root)
+    return indicator_segments(wanted if timeframe is None else wanted.where(F.col("timeframe") == timeframe))
 
 
 def historic(spark: SparkSession, root: str) -> DataFrame:

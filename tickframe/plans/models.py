@@ -14,10 +14,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from tickframe.operators import models as ops
 from tickframe.operators.bars import dedup_bars, landed_bars
-from tickframe.operators.indicators import indicator_segments
-from tickframe.operators.series import ahead
+from tickframe.operators.indicators import forecast_rows, indicator_segments
 from tickframe.operators.walk_forward import walk_forward
-from tickframe.plans.common import INDICATORS_SQL, historic, segments, stage
+from tickframe.plans.common import INDICATORS_SQL, bars, historic, stage
 from tickframe.schema import FEATURES, LABEL, MODEL, SERIES_KEYS
 from tickframe.session import work_location
 
@@ -66,10 +65,15 @@ LEFT JOIN (SELECT symbol, timeframe, count(*) AS n FROM complete GROUP BY ALL) c
 )
 
 
+def _sided(rows: DataFrame, seed: int = ops.DEFAULT_SEED) -> DataFrame:
+    """The complete rows of series with enough of them, each with its train/test side; the complete rows are stored once."""
+    stored = stage(rows.sparkSession, ops.complete_rows(rows).select(*KEY, LABEL, *FEATURES), "model-rows")
+    return ops.gated(stored, SERIES_KEYS).withColumn("side", ops.side_of([F.col(c) for c in KEY], seed))
+
+
 def sided_rows(spark: SparkSession, root: str, seed: int = ops.DEFAULT_SEED) -> DataFrame:
     """Complete historic rows of gated series, each with its train/test side."""
-    rows = ops.gated(_complete(spark, root), SERIES_KEYS)
-    return rows.withColumn("side", ops.side_of([F.col(c) for c in KEY], seed))
+    return _sided(historic(spark, root), seed)
 
 
 def train_test_split(spark: SparkSession, root: str) -> DataFrame:
@@ -79,8 +83,7 @@ def train_test_split(spark: SparkSession, root: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, root: str) -> DataFrame:
     """The twelve features of each complete historic row of a gated series, as one ordered array."""
-    rows = ops.gated(_complete(spark, root), SERIES_KEYS)
-    return rows.select(*KEY, F.array(*FEATURES).alias("features"), F.col(LABEL).alias("label"))
+    return sided_rows(spark, root).select(*KEY, F.array(*FEATURES).alias("features"), F.col(LABEL).alias("label"))
 
 
 ASSEMBLE_FEATURES_SQL = (
@@ -92,8 +95,8 @@ WHERE (symbol, timeframe) IN (SELECT symbol, timeframe FROM complete GROUP BY AL
 
 
 def fit_models(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """(sided rows, model table) for the gated series; the sided rows are staged once."""
-    rows = stage(spark, sided_rows(spark, root), "model-rows")
+    """(sided rows, model table) for the gated series."""
+    rows = sided_rows(spark, root)
     models = ops.fit(rows.where(F.col("side") == "train"), SERIES_KEYS)
     return rows, models
 
@@ -178,13 +181,9 @@ def next_bar_forecast(spark: SparkSession, root: str, horizon: int = 1) -> DataF
     Train on historic rows whose label bar is also historic, test on realtime rows:
     a chronological split with a gap, so no bar's close is both feature and label.
     """
-
-    def later(w):
-        return {"label": F.lag("close", horizon).over(w), "_label_segment": F.lag("segment", horizon).over(w)}
-
-    rows = ahead(stage(spark, segments(spark, root), "segments"), SERIES_KEYS, later, halo=horizon)
-    rows = stage(spark, ops.complete_rows(rows, FEATURES, "label"), "forecast-rows")
-    train = rows.where((F.col("segment") == "historic") & (F.col("_label_segment") == "historic"))
+    rows = ops.complete_rows(forecast_rows(bars(spark, root), horizon), FEATURES, "label")
+    rows = stage(spark, rows, "forecast-rows")
+    train = rows.where((F.col("segment") == "historic") & (F.col("label_segment") == "historic"))
     test = rows.where(F.col("segment") == "realtime")
     models = ops.fit(ops.gated(train, SERIES_KEYS), SERIES_KEYS, FEATURES, "label")
     scores = ops.metrics(ops.score(test, models, SERIES_KEYS), SERIES_KEYS)
@@ -201,8 +200,7 @@ def next_bar_forecast(spark: SparkSession, root: str, horizon: int = 1) -> DataF
 
 def walk_forward_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Next-bar forecasts of daily series judged year by year, by models of earlier years, beside the naive forecast."""
-    daily = stage(spark, segments(spark, root, "D1"), "segments")
-    rows = ahead(daily, SERIES_KEYS, lambda w: {"label": F.lag("close", 1).over(w), "label_ts": F.lag("ts", 1).over(w)}, halo=1)
+    rows = forecast_rows(bars(spark, root).where(F.col("timeframe") == "D1"))
     return walk_forward(stage(spark, ops.complete_rows(rows, FEATURES, "label"), "forecast-rows"), ["symbol"])
 
 
@@ -216,13 +214,11 @@ def train_into_store(spark: SparkSession, price_bars: DataFrame, store: str, run
     With ``symbols`` (symbol, in upper case), only their series are read and trained.  Models that
     this run doesn't write stay as they are, also those of series that are too short now.
     """
-    bars = dedup_bars(landed_bars(price_bars))
+    landed = dedup_bars(landed_bars(price_bars))
     if symbols is not None:
         listed = symbols.select(F.col("symbol").alias("_listed")).distinct()
-        bars = bars.join(listed, F.upper("symbol") == F.col("_listed"), "left_semi")
-    rows = indicator_segments(stage(spark, bars, "clean-bars")).where(F.col("segment") == "historic")
-    rows = ops.gated(ops.complete_rows(rows), SERIES_KEYS).withColumn("side", ops.side_of([F.col(c) for c in KEY]))
-    rows = stage(spark, rows, "model-rows")
+        landed = landed.join(listed, F.upper("symbol") == F.col("_listed"), "left_semi")
+    rows = _sided(indicator_segments(landed).where(F.col("segment") == "historic"))
     behind = rows.groupBy(*SERIES_KEYS).agg(F.count("*").alias("n_rows"), F.max("ts").alias("data_end"))
     models = ops.fit(rows.where(F.col("side") == "train"), SERIES_KEYS).join(behind, SERIES_KEYS).withColumn("run", F.lit(run))
     save_models(models, store)
