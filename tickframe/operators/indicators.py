@@ -88,7 +88,8 @@ def indicator_frame(
     if not with_index:
         return out.where(~F.col(COPY)).drop(COPY, CHUNK)
     seen = F.count_if(~F.col(COPY)).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    out = out.withColumn("_seen", seen).where(~F.col(COPY)).join(chunk_positions(chunked, keys), [*keys, CHUNK])
+    # Every row has its match.  An inner join would add null checks to one reading of the bars, which then couldn't share a shuffle.
+    out = out.withColumn("_seen", seen).where(~F.col(COPY)).join(chunk_positions(chunked, keys), [*keys, CHUNK], "left")
     return out.withColumn("idx", F.col("_earlier") + F.col("_seen") - 1).drop(COPY, CHUNK, "_seen", "_earlier", "_later")
 
 
