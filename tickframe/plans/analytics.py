@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.operators import analytics as ops
+from tickframe.operators.backtest import rsi_trades
 from tickframe.operators.bars import landed_bars
 from tickframe.operators.context import with_earlier_daily
 from tickframe.operators.correlation import return_correlation as pairwise_correlation
@@ -194,3 +195,26 @@ fine AS (SELECT symbol, timeframe, ts, close, CAST(ts AS DATE) AS day FROM ind W
 SELECT f.symbol, f.timeframe, f.ts, f.close, bar.ts AS daily_ts, bar.close AS daily_close, bar.sma AS daily_sma, bar.rsi AS daily_rsi
 FROM fine f ASOF LEFT JOIN latest l ON f.symbol = l.symbol AND f.day >= l.known"""
 )
+
+
+def rsi_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Trades of daily series that buy oversold and sell overbought, with what each would have earned."""
+    return rsi_trades(segments(spark, root, "D1"))
+
+
+RSI_BACKTEST_SQL = (
+    INDICATORS_SQL
+    + """,
+b AS (
+  SELECT symbol, ts, close, rsi, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS place
+  FROM ind WHERE timeframe = 'D1' AND close > 0
+),
+-- The sale that ends a trade opened at each oversold bar; the trade's first bar is the one that opened it.
+sales AS (
+  SELECT o.*, (SELECT min(x.place) FROM b x WHERE x.symbol = o.symbol AND x.place > o.place AND x.rsi >= 70) AS sold FROM b o WHERE o.rsi <= 30
+),
+opened AS (SELECT * FROM sales QUALIFY row_number() OVER (PARTITION BY symbol, sold ORDER BY place) = 1)
+SELECT o.symbol, o.ts AS entry_ts, o.close AS entry_price, x.ts AS exit_ts, x.close AS exit_price,
+       x.close / o.close - 1 AS trade_return, x.place - o.place AS n_bars
+FROM opened o LEFT JOIN b x ON x.symbol = o.symbol AND x.place = o.sold"""
+)

@@ -8,6 +8,8 @@ forecasting skill; :func:`next_bar_forecast` is the leak-free variant.
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -223,3 +225,39 @@ def train_into_store(spark: SparkSession, price_bars: DataFrame, store: str, run
     models = ops.fit(rows.where(F.col("side") == "train"), SERIES_KEYS).join(behind, SERIES_KEYS).withColumn("run", F.lit(run))
     save_models(models, store)
     return spark.read.schema(STORED_MODEL).parquet(store).select(*STORED_MODEL.names)
+
+
+def train_direction_model(rows: DataFrame, location: str, penalty: float = 0.005) -> None:
+    """Save to ``location`` one logistic model of ``next_up`` over all ``rows`` (features, next_up).
+
+    It minimises the mean log loss plus ``penalty`` times the sum of the squared coefficients of the
+    standardised features; constant features have no weight.
+    """
+    labelled = rows.select("features", F.col("next_up").cast("double").alias("label"))
+    # The library counts half of the squares.
+    model = LogisticRegression(regParam=2 * penalty, elasticNetParam=0.0, standardization=True, maxIter=500, tol=1e-10).fit(labelled)
+    model.write().overwrite().save(location)
+
+
+def score_direction(rows: DataFrame, location: str) -> DataFrame:
+    """``rows`` with the ``probability`` that the next close is higher, by the model saved at ``location``."""
+    scored = LogisticRegressionModel.load(location).setPredictionCol("").setRawPredictionCol("").transform(rows)
+    return scored.withColumn("probability", vector_to_array("probability")[1])
+
+
+def direction_forecast(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """The probability that the next close is higher, for each held-back daily bar, by one model of all series.
+
+    The model is kept at ``location``, or in a new folder.  It learns from historic bars whose next bar is
+    historic too; without any, probabilities are null.
+    """
+    location = location or work_location(spark, "direction-model")
+    rows = forecast_rows(bars(spark, root).where(F.col("timeframe") == "D1"))
+    complete = ops.complete_rows(rows, ["close", *FEATURES], "label")
+    features = array_to_vector(F.array(*FEATURES)).alias("features")
+    rows = stage(spark, complete.select("symbol", "ts", "segment", "label_segment", (F.col("label") > F.col("close")).alias("next_up"), features), "direction-rows")
+    train, test = rows.where("segment = 'historic' and label_segment = 'historic'"), rows.where("segment = 'realtime'")
+    if train.isEmpty():
+        return test.select("symbol", "ts", "next_up", F.lit(None).cast("double").alias("probability"))
+    train_direction_model(train, location)
+    return score_direction(test, location).select("symbol", "ts", "next_up", "probability")
