@@ -3,6 +3,10 @@
 import random
 from itertools import combinations
 
+import numpy as np
+import pytest
+
+from tickframe.llm import near_duplicates
 from tickframe.llm.components import connected_components
 from tickframe.llm.decontamination import drop_contaminated, find_benchmark_windows
 from tickframe.llm.near_duplicates import drop_near_duplicates, link_near_duplicates
@@ -129,3 +133,45 @@ def test_each_of_many_languages_has_its_own_threshold(spark):
     judged = classify_quality(docs, labels).collect()
     assert {r["doc_id"]: r["accepted"] for r in judged} == {i: i < 10_000 for i, _, _ in rows}
     assert len({r["highest"] for r in judged}) == len(languages)
+
+
+def _linked(n, links):
+    """The least position that links lead to, per position."""
+    found = list(range(n))
+    for _ in range(n):
+        for a, b in links:
+            found[a] = found[b] = min(found[a], found[b])
+    return found
+
+
+@pytest.mark.parametrize("percent", [50, 80, 90, 100])
+def test_every_order_filters_pairs_and_no_link_is_lost(percent):
+    draw = np.random.default_rng(percent)
+    sets = []
+    for _ in range(40):  # made-up sets: families of near copies, and some that are too short for any link
+        base = draw.choice(400, draw.integers(1, 60), replace=False)
+        sets += [np.unique(np.concatenate([draw.permutation(base)[: max(1, len(base) - draw.integers(0, 6))], draw.choice(400, draw.integers(0, 4))])) for _ in range(4)]
+    sets += sets[:20]
+    sets = [sets[i] for i in draw.permutation(len(sets))]
+    frequency = np.bincount(np.concatenate(sets), minlength=400)
+    rarest_first = [x[np.lexsort((x, frequency[x]))] for x in sets]
+    sizes, bounds = np.array([len(x) for x in sets]), np.cumsum([0, *map(len, sets)])
+    for blocks in (np.zeros(len(sets), int), np.repeat([0, 1], len(sets) // 2)):
+        near = [
+            (a, b) for a in range(len(sets)) for b in range(a + 1, len(sets))
+            if (blocks[a] != blocks[b] or not blocks.any()) and 100 * len(np.intersect1d(sets[a], sets[b])) >= percent * len(np.union1d(sets[a], sets[b]))
+        ]
+        found = near_duplicates.find_links(sizes, bounds, np.concatenate(rarest_first), blocks, percent)
+        assert set(found) <= set(near) and near
+        assert _linked(len(sets), found) == _linked(len(sets), near)
+
+
+def test_a_chain_of_loosely_related_sets_is_not_compared_pair_by_pair(monkeypatch):
+    compared = []
+    count = near_duplicates._common
+    monkeypatch.setattr(near_duplicates, "_common", lambda *given: compared.append(len(given[-1])) or count(*given))
+    n, hashes = 1000, np.random.default_rng(3).permutation(100_000)
+    chain = np.concatenate([hashes[30 * i : 30 * i + 100] for i in range(n)])  # neighbours share 70 of 100 elements
+    bounds = np.arange(n + 1) * 100
+    assert near_duplicates.find_links(np.full(n, 100), bounds, chain, np.zeros(n, int), 80) == []
+    assert sum(compared) < 2 * n

@@ -9,8 +9,10 @@ order of all elements, so each order is a filter, and documents must pass them a
 3. The order from the rarest to the most frequent shingle needs counts, which are taken
    over the documents that are left.  Documents that share one of their first shingles form
    groups, which hold every pair that can still be linked.
-4. Sets are compared within groups, and a large group is dealt into blocks, a task for
-   each pair of them.  A task returns the links that connect its documents, not all pairs.
+4. Within groups the filters are intersected pair by pair: two sets are compared only if
+   they share one of their first shingles from the rarest on, from the least hash on and
+   from the greatest hash on.  A large group is dealt into blocks, a task for each pair of
+   them.  A task returns the links that connect its documents, not all pairs.
 """
 
 from __future__ import annotations
@@ -131,39 +133,71 @@ def _groups(sets: DataFrame, percent: int) -> DataFrame:
     return sets.join(groups.unionByName(smallest).select(F.col("node").alias("id"), F.col("component").alias("group")), "id")
 
 
-def find_links(sizes: np.ndarray, owners: np.ndarray, shingles: np.ndarray, blocks: np.ndarray, percent: int) -> list[tuple[int, int]]:
+def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of all spans, one after the other."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
+def _first_elements(tokens: np.ndarray, bounds: np.ndarray, first: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per order, the ``first`` elements of each set, and who holds an element among these.
+
+    The orders are the given one, the one of the tokens and its reverse.  Holders are listed by
+    token; the last array says where the list of each token begins.
+    """
+    sets = np.repeat(np.arange(len(first)), np.diff(bounds))
+    by_token = tokens[np.lexsort((tokens, sets))]
+    found = []
+    for ordered, starts in ((tokens, bounds[:-1]), (by_token, bounds[:-1]), (by_token, bounds[1:] - first)):
+        elements = ordered[_spans(starts, first)]
+        holders = np.repeat(np.arange(len(first)), first)[np.argsort(elements, kind="stable")]
+        found.append((elements, holders, np.concatenate([[0], np.cumsum(np.bincount(elements, minlength=tokens.max() + 1))])))
+    return found
+
+
+def _common(held: np.ndarray, tokens: np.ndarray, bounds: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """How many tokens of each of the ``others`` are ``held``."""
+    lengths = bounds[others + 1] - bounds[others]
+    return np.add.reduceat(held[tokens[_spans(bounds[others], lengths)]], np.cumsum(lengths) - lengths, dtype=np.int64)
+
+
+def find_links(sizes: np.ndarray, bounds: np.ndarray, shingles: np.ndarray, blocks: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that connect all linked sets, as pairs of positions.
 
-    ``owners`` and ``shingles`` list the elements, by owner.  Where there are two blocks,
-    only sets of different blocks are compared.
+    ``shingles`` lists the elements set by set, the rarest first, and ``bounds`` where each set begins
+    and ends.  Two sets are compared only if they share one of their first elements under every order,
+    and no path of links joins them yet.  Where there are two blocks, only sets of different blocks are.
     """
-    n = len(sizes)
-    parent = list(range(n))
-
-    def root(x: int) -> int:
-        while parent[x] != x:
-            parent[x] = x = parent[parent[x]]
-        return x
-
-    order = np.argsort(shingles, kind="stable")
-    _, number, counts = np.unique(shingles, return_inverse=True, return_counts=True)
-    holders, ends = owners[order], np.cumsum(counts)
-    begins, bounds = ends - counts, np.searchsorted(owners, np.arange(n + 1))
-    two = blocks[0] != blocks[-1]
-    links = []
-    for one in range(n):
-        mine = number[bounds[one] : bounds[one + 1]]
-        if not len(mine):
+    n, links = len(sizes), []
+    if not len(shingles):
+        return links
+    tokens = np.unique(shingles, return_inverse=True)[1]
+    first = np.maximum(np.diff(bounds) - _least_overlap(sizes, percent) + 1, 0)
+    at = np.concatenate([[0], np.cumsum(first)])
+    orders = _first_elements(tokens, bounds, first)
+    component, held, two = np.arange(n), np.zeros(tokens.max() + 1, np.int8), blocks[0] != blocks[-1]
+    for one in range(n - 1):
+        rest = slice(one + 1, n)
+        partners = component[rest] != component[one]
+        if two:
+            partners &= blocks[rest] != blocks[one]
+        for elements, holders, begins in orders:
+            if not partners.any():
+                break
+            mine = elements[at[one] : at[one + 1]]
+            meets = np.zeros(n, bool)
+            meets[holders[_spans(begins[mine], begins[mine + 1] - begins[mine])]] = True
+            partners &= meets[rest]
+        others = np.flatnonzero(partners) + one + 1
+        if not len(others):
             continue
-        lengths = counts[mine]
-        at = np.repeat(begins[mine] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-        common = np.bincount(holders[at], minlength=n)[one + 1 :]
-        near = np.flatnonzero(100 * common >= percent * (sizes[one] + sizes[one + 1 :] - common)) + one + 1
-        for other in near[blocks[near] != blocks[one]] if two else near:
-            a, b = root(one), root(int(other))
-            if a != b:
-                parent[max(a, b)] = min(a, b)
-                links.append((one, int(other)))
+        own = tokens[bounds[one] : bounds[one + 1]]
+        held[own] = 1
+        common = _common(held, tokens, bounds, others)
+        held[own] = 0
+        for other in others[100 * common >= percent * (sizes[one] + sizes[others] - common)].tolist():
+            if component[other] != component[one]:
+                component[component == component[other]] = component[one]
+                links.append((one, other))
     return links
 
 
@@ -186,9 +220,8 @@ def _links(grouped: DataFrame, percent: int) -> DataFrame:
         found = []
         edges = [0, *(np.flatnonzero(np.diff(pairs)) + 1).tolist(), len(pairs)]
         for start, end in zip(edges, edges[1:], strict=False):
-            owners = np.repeat(np.arange(end - start), np.diff(offsets[start : end + 1]))
-            own = shingles[offsets[start] : offsets[end]]
-            found += [(start + a, start + b) for a, b in find_links(sizes[start:end], owners, own, blocks[start:end], percent)]
+            bounds, own = offsets[start : end + 1] - offsets[start], shingles[offsets[start] : offsets[end]]
+            found += [(start + a, start + b) for a, b in find_links(sizes[start:end], bounds, own, blocks[start:end], percent)]
         ids = table["id"]
         return pa.table({"a": ids.take(pa.array([a for a, _ in found], pa.int64())), "b": ids.take(pa.array([b for _, b in found], pa.int64()))})
 
