@@ -235,7 +235,7 @@ def train_direction_model(rows: DataFrame, location: str, penalty: float = 0.005
     """
     labelled = rows.select("features", F.col("next_up").cast("double").alias("label"))
     # The library counts half of the squares.
-    model = LogisticRegression(regParam=2 * penalty, elasticNetParam=0.0, standardization=True, maxIter=500, tol=1e-10).fit(labelled)
+    model = LogisticRegression(regParam=2 * penalty, elasticNetParam=0.0, standardization=True, maxIter=500, tol=1e-7).fit(labelled)
     model.write().overwrite().save(location)
 
 
