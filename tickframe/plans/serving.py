@@ -41,10 +41,12 @@ def write_segments(segments: DataFrame, location: str, max_records_per_file: int
 
     By default partitions present in ``segments`` replace the same partitions at
     ``location`` and others stay; with ``replace_all`` the whole dataset is replaced.
-    Tasks write their own files per folder, so a very large symbol is written in parallel.
+    Rows are gathered by folder first, so that a folder holds one file instead of one from every
+    task that computed some of its rows; a very large symbol is still written by many tasks.
     """
     (
-        segments.write.mode("overwrite")
+        segments.hint("rebalance", *PARTITIONS)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
         .option("maxRecordsPerFile", max_records_per_file)
         .option("compression", "snappy")
