@@ -87,3 +87,13 @@ def test_correlation_blocks_do_not_change_results(spark):
         assert (a[3] is None and b[3] is None) or abs(a[3] - b[3]) < 1e-9
     assert all(r[3] is None for r in one if "D" in r[:2])
     assert all(r[2] == (40 if "E" in r[:2] else 80) for r in one)
+
+
+def test_correlation_sends_no_pair_through_a_shuffle(spark):
+    from tickframe.operators.correlation import return_correlation
+
+    days = spark.range(3000).selectExpr("concat('S', id % 3) AS symbol", "date_add(DATE'2015-01-01', int(id / 3)) AS day", "sin(id) AS ret")
+    found = return_correlation(days)
+    assert found.count() == 3
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("FlatMapGroupsIn")]
