@@ -115,3 +115,21 @@ def test_next_bar_forecast_equals_a_direct_fit(spark, sf0001):
     assert set(found) == set(wanted) and wanted
     for key, row in found.items():
         assert row == pytest.approx(wanted[key], rel=1e-5)
+
+
+def test_rows_of_a_series_are_not_gathered_to_join_its_model(spark):
+    from tickframe.operators import models as ops
+
+    keys, features = ["symbol"], ["x"]
+    rows = spark.range(100).selectExpr("concat('S', id % 2) AS symbol", "double(id) AS x", "double(2 * id + 1) AS label")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = ops.gated(rows, keys)
+        scored = ops.score(kept, ops.fit(kept, keys, features, "label"), keys, features)
+        plan = ops.metrics(scored, keys)._jdf.queryExecution().executedPlan().toString()
+        assert all(abs(r["prediction"] - r["label"]) < 1e-6 for r in scored.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # The one join by a shuffle is between two tables of one row per series.
+    assert plan.count("SortMergeJoin") == 1

@@ -48,10 +48,17 @@ def gate(rows: DataFrame, keys: list[str], min_rows: int = MIN_ROWS) -> DataFram
     return counts.withColumn("trained", F.col("n_complete") >= min_rows)
 
 
+def with_series(rows: DataFrame, series: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """``rows`` joined to ``series``, a table of one short row per series, which every task gets whole.
+
+    Rows stay where they are, so a series that holds a large share of all rows is never gathered in one task.
+    """
+    return rows.join(F.broadcast(series), keys, how)
+
+
 def gated(rows: DataFrame, keys: list[str], min_rows: int = MIN_ROWS) -> DataFrame:
     """Rows of series with at least ``min_rows`` rows (a semi join to the per-series counts)."""
-    kept = gate(rows, keys, min_rows).where("trained").select(*keys)
-    return rows.join(kept, keys, "left_semi")
+    return with_series(rows, gate(rows, keys, min_rows).where("trained").select(*keys), keys, "left_semi")
 
 
 def side_of(keys: list[Column], seed: int = DEFAULT_SEED, train_share: float = TRAIN_SHARE) -> Column:
@@ -83,7 +90,8 @@ def moments(train: DataFrame, keys: list[str], features: list[str] | None = None
     d = [F.col(c) - F.col(f"_m{i}") for i, c in enumerate(cols)]
     sums = [F.sum(d[i]).alias(f"_s{i}") for i in range(k + 1)]
     prods = [F.sum(d[i] * d[j]).alias(f"_p{i}_{j}") for i in range(k + 1) for j in range(i, k + 1)]
-    second = train.join(first.select(*keys, *[f"_m{i}" for i in range(k + 1)]), keys).groupBy(*keys).agg(*sums, *prods)
+    means = first.select(*keys, *[f"_m{i}" for i in range(k + 1)])
+    second = with_series(train, means, keys).groupBy(*keys).agg(*sums, *prods)
     m = first.join(second, keys)
     n = F.col("n_train")
 
@@ -186,10 +194,9 @@ def prediction(features: list[str] | None = None) -> Column:
     return total
 
 
-def score(rows: DataFrame, models: DataFrame, keys: list[str], features: list[str] | None = None) -> DataFrame:
-    """Rows of series that have a model, with ``prediction``.  The model table is one row per
-    series and joins by key; Spark broadcasts it when its measured size allows."""
-    joined = rows.join(models.select(*keys, "means", "stddevs", "coefficients", "intercept"), keys)
+def score(rows: DataFrame, models: DataFrame, keys: list[str], features: list[str] | None = None, join=with_series) -> DataFrame:
+    """Rows of series that have a model, with ``prediction``.  ``join`` may be ``DataFrame.join`` where models are many."""
+    joined = join(rows, models.select(*keys, "means", "stddevs", "coefficients", "intercept"), keys)
     return joined.withColumn("prediction", prediction(features)).drop("means", "stddevs", "coefficients", "intercept")
 
 

@@ -74,7 +74,7 @@ def walk_forward(rows: DataFrame, keys: list[str], features: list[str] = FEATURE
     by_year = [*keys, "year"]
     models = solve_moments(earlier_moments(dated, keys, features), by_year, features)
     error, naive = F.col("prediction") - F.col("label"), F.col("close") - F.col("label")
-    scores = score(dated, models, by_year, features).groupBy(*by_year).agg(
+    scores = score(dated, models, by_year, features, DataFrame.join).groupBy(*by_year).agg(
         F.count("*").alias("n_test"),
         F.sqrt(F.avg(error * error)).alias("rmse"),
         F.avg(F.abs(error)).alias("mae"),

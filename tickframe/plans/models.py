@@ -106,7 +106,7 @@ def fit_models(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 def standardize_features(spark: SparkSession, root: str) -> DataFrame:
     """Each complete row's features standardised with its series' train means and sample deviations."""
     rows, models = fit_models(spark, root)
-    joined = rows.join(models.select(*SERIES_KEYS, "means", "stddevs"), SERIES_KEYS)
+    joined = ops.with_series(rows, models.select(*SERIES_KEYS, "means", "stddevs"), SERIES_KEYS)
     return joined.select(*KEY, "side", ops.scaled().alias("scaled"))
 
 
