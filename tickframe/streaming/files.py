@@ -55,11 +55,11 @@ def number_lines(spark: SparkSession, lines: DataFrame, staging: str) -> DataFra
     """
     tagged = lines.withColumn("_seq", F.monotonically_increasing_id())
     tagged.write.mode("overwrite").parquet(staging)
-    tagged = spark.read.parquet(staging)
+    tagged = spark.read.schema(tagged.schema).parquet(staging)
     splits = tagged.groupBy("file_name", "_block").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_rows"))
     earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
-    numbered = tagged.join(splits, ["file_name", "_block"])
+    numbered = tagged.join(F.broadcast(splits), ["file_name", "_block"])
     return numbered.select("file_name", (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).alias("line_no"), "line")
 
 
