@@ -25,7 +25,7 @@ from tickframe.operators.bars import landed_bars
 from tickframe.operators.indicators import indicator_segments
 from tickframe.plans.common import bars, daily_series
 from tickframe.schema import INDICATOR_SEGMENTS, PRICES, STORED_BARS
-from tickframe.session import checkpoint_root, work_location
+from tickframe.session import checkpoint_root, group_listing, work_location
 from tickframe.sources.tables import read_table
 
 PARTITIONS = ["segment", "symbol"]
@@ -57,6 +57,7 @@ def write_segments(segments: DataFrame, location: str, max_records_per_file: int
 
 def read_segments(spark: SparkSession, location: str) -> DataFrame:
     """Read a segmented indicator dataset with its declared schema (symbols stay strings)."""
+    group_listing(spark)
     return spark.read.schema(INDICATOR_SEGMENTS).parquet(location).select(*INDICATOR_SEGMENTS.fieldNames())
 
 
