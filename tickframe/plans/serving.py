@@ -85,6 +85,12 @@ def publish(spark: SparkSession, source: str, target: str, mode: PublishMode = P
     them as they are and only adds the missing ones.  Target partitions absent from the
     source are never touched.  Errors propagate.
     """
+    copy_partitions(spark, source, target, mode)
+    return read_segments(spark, target)
+
+
+def copy_partitions(spark: SparkSession, source: str, target: str, mode: PublishMode) -> None:
+    """The copy that :func:`publish` makes, for callers that read the target in another way."""
     if not isinstance(mode, PublishMode):
         raise TypeError(f"mode must be a PublishMode, not {mode!r}")
     rows = read_segments(spark, source)
@@ -92,7 +98,6 @@ def publish(spark: SparkSession, source: str, target: str, mode: PublishMode = P
         present = _partitions(read_segments(spark, target))
         rows = rows.join(present, PARTITIONS, "left_anti")
     write_segments(rows, target)
-    return read_segments(spark, target)
 
 
 def _exists(spark: SparkSession, location: str) -> bool:
@@ -118,6 +123,7 @@ SERVED_COLUMNS = ", ".join(
 def declare_table(spark: SparkSession, database: str, table: str, location: str) -> str:
     """Declare ``database`` and an external Parquet table over ``location``, partitioned by
     segment and symbol, and register the partitions found.  Safe to run any number of times."""
+    group_listing(spark)
     home = f"{checkpoint_root(spark)}/tickframe/catalog/{database}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{home}'")
     name = f"{database}.{table}"
@@ -151,7 +157,7 @@ def register_served_table(spark: SparkSession, root: str) -> DataFrame:
     source = _stable_location(spark, "indicators", root)
     target = _stable_location(spark, "served", root)
     write_segments(indicator_segments(bars(spark, root)), source)
-    publish(spark, source, target, PublishMode.OVERWRITE)
+    copy_partitions(spark, source, target, PublishMode.OVERWRITE)
     name = declare_table(spark, "market", "indicators_" + target.rsplit("/", 1)[-1], target)
     return spark.table(name).select("symbol", "timeframe", "ts", "segment", "close", "volume", "rsi", "is_weekday")
 
