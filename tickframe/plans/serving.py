@@ -175,7 +175,7 @@ def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     indicators = _stable_location(spark, "indicators", root)
     write_segments(indicator_segments(bars(spark, root)), indicators, replace_all=True)
     served = _stable_location(spark, "served", root)
-    publish(spark, indicators, served, PublishMode.OVERWRITE)
+    copy_partitions(spark, indicators, served, PublishMode.OVERWRITE)
     name = declare_table(spark, "market", "indicators_" + served.rsplit("/", 1)[-1], served)
     return spark.table(name).select("symbol", "timeframe", "ts", "segment", "close", "rsi")
 
