@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tickframe.operators.indicators import indicator_frame
 from tickframe.plans.common import bars, segments
+from tickframe.schema import PRICES
 from tickframe.session import work_location
 from tickframe.sources import lines as text
 from tickframe.sources.messages import first_delivery, parsed
@@ -117,3 +118,13 @@ def test_streaming_scores_equal_batch_scores(spark, sf0001):
     assert set(got) == set(want) and want
     for k, v in want.items():
         assert got[k] == pytest.approx(v, rel=1e-9, abs=1e-9)
+
+
+def test_many_small_symbol_files_are_published_in_one_batch(spark, tmp_path):
+    rows = spark.range(120).selectExpr(
+        "concat('S', id) AS symbol", "'D1' AS timeframe", "timestamp_seconds(id * 86400) AS ts", *[f"double(id) AS {c}" for c in PRICES], "'realtime' AS segment"
+    )
+    rows.write.partitionBy("segment", "symbol").parquet(str(tmp_path / "data"))
+    files.publish_segment(spark, str(tmp_path / "data"), str(tmp_path / "checkpoint"), sink=str(tmp_path / "messages"))
+    assert files.read_messages(spark, str(tmp_path / "messages")).count() == 120
+    assert [p.name for p in (tmp_path / "checkpoint" / "commits").iterdir() if p.name.isdigit()] == ["0"]

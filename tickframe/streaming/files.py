@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from tickframe.functions import bar_json
 from tickframe.schema import INDICATOR_SEGMENTS, PRICES
+from tickframe.session import group_listing
 from tickframe.sources import lines as text
 from tickframe.streaming.common import exists, run_to_end
 
@@ -108,12 +109,14 @@ def publish_segment(
     segment: str = "realtime",
     sink: str | None = None,
     kafka: dict[str, str] | None = None,
-    max_files_per_trigger: int = 100,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int = 1 << 30,
 ) -> None:
     """Stream the ``segment`` files of a segmented indicator dataset as bar messages.
 
     With ``kafka`` options (``kafka.bootstrap.servers``, ``topic``) the messages go to
     Kafka; otherwise to the Parquet folder ``sink``.  A segment with no files sends nothing.
+    Each symbol has a small file of its own, so a micro-batch is bounded by their size unless a number of files is given.
     """
     source = f"{dataset}/segment={segment}"
     if not exists(spark, source):
@@ -121,7 +124,9 @@ def publish_segment(
     # The stream starts inside the segment folder, so only ``symbol`` is a partition column there.
     data = [f for f in INDICATOR_SEGMENTS.fields if f.name not in ("segment", "symbol")]
     schema = T.StructType(data + [INDICATOR_SEGMENTS["symbol"]])
-    rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
+    group_listing(spark)
+    most = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {"maxBytesPerTrigger": max_bytes_per_trigger}
+    rows = spark.readStream.schema(schema).options(**most).parquet(source)
     writer = bar_messages(rows).writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if kafka:
         writer = writer.format("kafka")
