@@ -1,12 +1,13 @@
 """Token counts, word tokens and chat formatting against the tokenizers library and exact round trips."""
 
+import itertools
 import random
 
 from tokenizers import Tokenizer
 
 from tickframe.llm.chat import conversation_digests, escape, format_conversations, read_turns, render, unescape
 from tickframe.llm.rows import tokenizer_path
-from tickframe.llm.token_counts import CompiledTokenizer, count_tokens
+from tickframe.llm.token_counts import CompiledTokenizer, count_tokens, worker_tokenizer
 from tickframe.llm.word_tokens import decode_ids, encode_texts
 
 # Made up for the tests: pieces that are hard to split, in any order.
@@ -27,6 +28,21 @@ def test_transducer_counts_as_the_library_whatever_the_chunks():
         assert {compiled.count(text, size) for size in (1, 2, 7, 65_536)} == {expected}
 
 
+def test_spaces_among_other_white_space_count_as_the_library():
+    path = tokenizer_path("byte_bpe_50k.json")
+    library, compiled = Tokenizer.from_file(path), CompiledTokenizer(open(path, encoding="utf-8").read())
+    for gap in itertools.product(["", " ", "\n", "\t", "\x1c", "\x85", "\u3000", "'s"], repeat=4):
+        text = f"a{''.join(gap)}b{''.join(gap)}"
+        assert compiled.count(text) == len(library.encode(text, add_special_tokens=False).ids), repr(text)
+
+
+def test_a_worker_keeps_its_compiled_tokenizer():
+    vocabulary = open(tokenizer_path("byte_bpe_50k.json"), encoding="utf-8").read()
+    first = worker_tokenizer(vocabulary)
+    assert first.count("the end of the end") == 5
+    assert worker_tokenizer(vocabulary[:1] + vocabulary[1:]) is first
+
+
 def test_counts_and_ids_of_odd_rows(spark):
     texts = [None, "", *odd_texts(60), "The end of it " * 5000]
     docs = spark.createDataFrame([(i, text, "old", "old") for i, text in enumerate(texts + texts[:5])], SCHEMA)

@@ -18,7 +18,9 @@ depends on more than one chunk's open ends, whatever the text's length.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable
+from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +31,10 @@ from tickframe.llm.rows import add_columns, tokenizer_path
 
 CHUNK_CHARS = 65_536
 TOKEN_LIMIT = 512
-#: Transitions and words that a worker keeps before it starts afresh.
-KEPT = 250_000
+#: Transitions, words and pieces that a worker keeps of each before it starts afresh.
+KEPT = 400_000
+#: Longer words and pieces hardly come twice and are not kept.
+KEPT_CHARS = 64
 
 #: How the vocabulary's texts are split into words (the published pattern of the vocabulary).
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -51,14 +55,14 @@ class WordTransducer:
     def __init__(self, merges: list[tuple[bytes, bytes]]):
         self.ranks = {pair: rank for rank, pair in enumerate(merges)}
         self.parts = {left + right: (left, right) for left, right in merges}
-        self.children: dict[tuple[int, int], int] = {}
+        self.children: dict[int, int] = {}
         self.token_at: dict[int, bytes] = {}
         for token in [*(bytes([b]) for b in range(256)), *self.parts]:
             node = self.ROOT
             for byte in token:
-                node = self.children.setdefault((node, byte), len(self.children) + 1)
+                node = self.children.setdefault(node << 8 | byte, len(self.children) + 1)
             self.token_at[node] = token
-        self.inner = {node for node, _ in self.children}
+        self.inner = {key >> 8 for key in self.children}
         self.spines: dict[tuple[bytes, int], list[tuple[bytes, float]]] = {}
         self.forget()
 
@@ -67,7 +71,7 @@ class WordTransducer:
         self.adjacent: dict[tuple[bytes, bytes], bool] = {}
         self.states: dict[tuple, int] = {}
         self.contents: list[tuple] = []
-        self.moves: dict[tuple[int, int], tuple[int, int]] = {}
+        self.moves: dict[int, tuple[int, int]] = {}
         self.initial = self._state(((self.ROOT, b"", 0),))
 
     def _state(self, content: tuple) -> int:
@@ -116,7 +120,7 @@ class WordTransducer:
         """The transition on ``byte``: next state and change of the count."""
         alive, found = [], None
         for node, last, behind in self.contents[state]:
-            node = self.children.get((node, byte))
+            node = self.children.get(node << 8 | byte)
             if node is None:
                 continue
             if node in self.inner:  # no longer token begins with the others, and fewer states differ without them
@@ -128,15 +132,27 @@ class WordTransducer:
         content = (*((node, last, behind - change) for node, last, behind in alive), (self.ROOT, token, 0))
         return self._state(content), change
 
+    def _last_change(self, state: int, byte: int) -> int:
+        """The change of the count on a word's last ``byte``, which needs no next state."""
+        for node, last, behind in self.contents[state]:
+            token = self.token_at.get(self.children.get(node << 8 | byte))
+            if token is not None and (not last or self.stay_apart(last, token)):
+                return behind + 1
+        raise AssertionError("every byte is a token, and some token ends at each")
+
     def count(self, word: bytes) -> int:
+        """Tokens of a word of at least one byte."""
         state, total, moves = self.initial, 0, self.moves
-        for byte in word:
-            move = moves.get((state, byte))
+        for byte in word[:-1]:
+            key = state << 8 | byte
+            move = moves.get(key)
             if move is None:
-                move = moves[state, byte] = self._compile(state, byte)
-            state = move[0]
-            total += move[1]
-        if len(moves) > KEPT:
+                move = moves[key] = self._compile(state, byte)
+            state, change = move
+            total += change
+        move = moves.get(state << 8 | word[-1])
+        total += self._last_change(state, word[-1]) if move is None else move[1]
+        if max(len(moves), len(self.adjacent)) > KEPT:
             self.forget()
         return total
 
@@ -168,12 +184,20 @@ class CompiledTokenizer:
         self.special = regex.compile("|".join(special)) if special else None
         self.boundary = regex.compile(r"(?<=\S)(?=\s)")
         self.last_boundary = regex.compile(r"(?r)(?<=\S)(?=\s)")
+        # A space before another character always begins a word, and cutting there is much cheaper than finding all words.
+        self.pieces = re.compile(r" (?=\S)").split
         self.known: dict[str, int] = {}
+        self.known_pieces: dict[str, int] = {}
 
     def _word(self, word: str) -> int:
-        if len(self.known) > KEPT:
-            self.known.clear()
-        count = self.known[word] = self.transducer.count(word.encode())
+        return self._keep(self.known, word, self.transducer.count(word.encode()))
+
+    @staticmethod
+    def _keep(known: dict[str, int], key: str, count: int) -> int:
+        if len(key) <= KEPT_CHARS:
+            if len(known) >= KEPT:
+                known.clear()
+            known[key] = count
         return count
 
     def closed(self, text: str) -> int:
@@ -184,13 +208,24 @@ class CompiledTokenizer:
                 return len(parts) - 1 + sum(map(self._plain, parts))
         return self._plain(text)
 
-    def _plain(self, text: str) -> int:
+    def _words(self, text: str) -> int:
         known, missing = self.known.get, self._word
         total = 0
         for word in self.words(text):
             total += known(word) or missing(word)
         return total
 
+    def _piece(self, piece: str) -> int:
+        return self._keep(self.known_pieces, piece, self._words(" " + piece))
+
+    def _plain(self, text: str) -> int:
+        first, *pieces = self.pieces(text)
+        known, missing = self.known_pieces.get, self._piece
+        total = self._words(first)
+        for piece in pieces:
+            total += known(piece) or missing(piece)
+        return total
+
     def map_of(self, chunk: str) -> ChunkMap:
         first = self.boundary.search(chunk)
         if first is None:
@@ -224,6 +259,12 @@ class CompiledTokenizer:
         return self.closed(whole.head) + (0 if whole.count is None else whole.count + self.closed(whole.tail))
 
 
+@lru_cache(maxsize=1)
+def worker_tokenizer(vocabulary: str) -> CompiledTokenizer:
+    """The tokenizer of this Python worker, which keeps what it compiled from one task to the next."""
+    return CompiledTokenizer(vocabulary)
+
+
 def count_tokens(docs: DataFrame, text: str = "text", tokenizer: str | None = None) -> DataFrame:
     """``docs`` with ``n_tokens``, the exact token count of each whole text.
 
@@ -236,7 +277,7 @@ def count_tokens(docs: DataFrame, text: str = "text", tokenizer: str | None = No
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def start() -> Callable:
-        compiled = CompiledTokenizer(vocabulary.value)
+        compiled = worker_tokenizer(vocabulary.value)
         return lambda texts: [[compiled.count(x) if x else 0 for x in texts.to_pylist()]]
 
     return add_columns(docs, [F.col(text)], StructType([StructField("n_tokens", LongType())]), start)
