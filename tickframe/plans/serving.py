@@ -30,6 +30,8 @@ from tickframe.sources.tables import read_table
 
 PARTITIONS = ["segment", "symbol"]
 
+FOLDER_GROUPS = 2000  # the most for which Spark keeps the exact size of every group
+
 
 class PublishMode(enum.Enum):
     OVERWRITE = "overwrite"
@@ -43,9 +45,11 @@ def write_segments(segments: DataFrame, location: str, max_records_per_file: int
     ``location`` and others stay; with ``replace_all`` the whole dataset is replaced.
     Rows are gathered by folder first, so that a folder holds one file instead of one from every
     task that computed some of its rows; a very large symbol is still written by many tasks.
+    Spark splits a group of folders that is too large for a task, and with it every folder in it.
+    So there are many small groups, which it joins to tasks of a fitting size.
     """
     (
-        segments.hint("rebalance", *PARTITIONS)
+        segments.hint("rebalance", FOLDER_GROUPS, *PARTITIONS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
         .option("maxRecordsPerFile", max_records_per_file)
